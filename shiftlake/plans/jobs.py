@@ -17,6 +17,7 @@ from shiftlake.operators import facts, maintenance, quality, reports
 from shiftlake.plans import etl, incremental, upsert
 from shiftlake.session import run_folder, use_utc
 from shiftlake.sources import quarantine, sinks, tables
+from shiftlake.streaming import jobs as streaming
 
 # Load time stamped on audited rows by the audit job.
 AUDIT_RUN_TS = dt.datetime(2026, 4, 2, 6, 0, 0, tzinfo=dt.timezone.utc)
@@ -377,3 +378,44 @@ def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = tables.landing_files(spark, tables_dir)
     paths = quarantine.write_quarantine(lines, run_folder(spark, "quarantine_invalid_rows"))
     return quarantine.read_rejects(spark, paths)
+
+
+# ---------------------------------------------------------------------------------------------
+# Streaming
+# ---------------------------------------------------------------------------------------------
+
+
+def _stream_source(tables_dir: str, name: str) -> str:
+    # A glob, because Spark's file stream source needs a folder or a pattern: this matches the
+    # table whether it is stored as one Parquet file or as a folder of part files.
+    return f"{tables_dir.rstrip('/')}/{name}.{{parquet}}"
+
+
+def streaming_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    work = run_folder(spark, "streaming_silver_upsert")
+    query = streaming.start_silver_upsert(
+        spark, _stream_source(tables_dir, "line_readings"), f"{work}/silver", f"{work}/checkpoint"
+    )
+    query.awaitTermination()
+    return streaming.read_silver(spark, f"{work}/silver")
+
+
+def streaming_shift_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    work = run_folder(spark, "streaming_shift_totals")
+    query = streaming.start_shift_totals(
+        spark, _stream_source(tables_dir, "line_readings"), work, f"{work}/checkpoint"
+    )
+    query.awaitTermination()
+    return streaming.read_shift_totals(spark, work)
+
+
+def streaming_maintenance_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    work = run_folder(spark, "streaming_maintenance_rollup")
+    query = streaming.start_maintenance_rollup(
+        spark, _stream_source(tables_dir, "maintenance_log"), work, f"{work}/checkpoint"
+    )
+    query.awaitTermination()
+    return streaming.read_maintenance_rollup(spark, work)

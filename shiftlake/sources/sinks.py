@@ -22,7 +22,8 @@ def write_single_csv(df: DataFrame, path: str) -> str:
 
     ``repartition(1)`` keeps the upstream plan parallel and funnels only the finished rows
     through the single writing task; use it for small published tables such as the fact.
-    Dates are written as yyyy-MM-dd and NULL as an empty field.
+    Dates are written as yyyy-MM-dd, NULL as an empty field, and text keeps its spaces
+    (a shift spelled with a trailing space stays its own group).
     """
     (
         df.repartition(1)
@@ -30,6 +31,8 @@ def write_single_csv(df: DataFrame, path: str) -> str:
         .option("header", "true")
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
     return path
@@ -44,6 +47,8 @@ def read_single_csv(spark: SparkSession, path: str, schema=schemas.FACT) -> Data
         .option("mode", "FAILFAST")
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

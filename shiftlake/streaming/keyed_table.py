@@ -1,0 +1,153 @@
+"""A Parquet table that keeps the latest row per key, merged micro-batch by micro-batch.
+
+The table is partitioned by columns that are a function of the key (the reading date for
+readings, a hash bucket of the id for events), so a key never changes partition. A merge
+
+1. keeps the latest row per key inside the batch,
+2. looks up the batch's keys among the stored keys of the partitions the batch touches
+   (key and version columns only),
+3. drops rows that are not newer than the stored version (exact redeliveries, stale
+   corrections),
+4. rewrites, with dynamic partition overwrite, only the partitions that hold a real update,
+   and
+5. appends rows whose keys are new.
+
+Replaying a batch after a failure is harmless: its rows are then found with an equal version
+and dropped, so the table converges to the same content. Partition values touched by one
+batch are a small set (dates or buckets) and are the only values collected to the driver.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shiftlake.operators.quality import latest_per_key, require_not_null
+from shiftlake.session import checkpoint_root
+
+
+def partition_filter(columns: list[str], values: list[tuple]) -> Column:
+    """Rows whose partition columns equal one of ``values`` (NULL-safe)."""
+    if not values:
+        return F.lit(False)
+    cond = F.lit(False)
+    for value in values:
+        match = F.lit(True)
+        for c, v in zip(columns, value):
+            match = match & F.col(c).eqNullSafe(F.lit(v))
+        cond = cond | match
+    return cond
+
+
+def _version(columns: list[str], prefix: str = "") -> Column:
+    return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in columns])
+
+
+@dataclass
+class MergeResult:
+    """Partition values a merge touched, and values of ``affected`` over changed rows."""
+
+    touched: list[tuple] = field(default_factory=list)
+    rewritten: list[tuple] = field(default_factory=list)
+    affected: set = field(default_factory=set)
+
+
+class KeyedParquetTable:
+    """Latest row per ``keys`` (greatest by ``order_by``), stored partitioned by ``partition_by``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: list[str],
+        order_by: list[str],
+        partition_by: list[str],
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = keys
+        self.order_by = order_by
+        self.partition_by = partition_by
+        checkpoint_root(spark)
+
+    def read(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+
+    def _write(self, df: DataFrame, mode: str) -> None:
+        writer = df.write.mode(mode).partitionBy(*self.partition_by)
+        if mode == "overwrite":
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path)
+
+    def merge(
+        self, batch: DataFrame, affected: Callable[[DataFrame], Column] | None = None
+    ) -> MergeResult:
+        """Merge ``batch`` (rows with a NULL key part are ignored).
+
+        ``affected`` maps a frame with the table's columns to one column; its distinct values
+        over the rows that changed (stored versions being replaced, and the new rows) are
+        returned, computed before anything is overwritten.
+        """
+        rows = latest_per_key(require_not_null(batch, self.keys), self.keys, self.order_by)
+        rows = rows.persist()
+        try:
+            return self._merge(rows, affected)
+        finally:
+            rows.unpersist()
+
+    def _merge(self, rows: DataFrame, affected) -> MergeResult:
+        parts = self.partition_by
+        touched = [tuple(r) for r in rows.select(*parts).distinct().collect()]
+        result = MergeResult(touched=touched)
+        current = self.read()
+        if current is None:
+            if affected is not None:
+                result.affected = {r[0] for r in rows.select(affected(rows)).distinct().collect()}
+            self._write(rows.select(*rows.columns), "append")
+            result.rewritten = touched
+            return result
+
+        columns = current.columns
+        rows = rows.select(*columns)
+        stored = current.filter(partition_filter(parts, touched))
+        stored_keys = stored.select(
+            *self.keys, _version(self.order_by).alias("__stored_version")
+        )
+        compared = rows.join(stored_keys, on=self.keys, how="left").withColumn(
+            "__status",
+            F.when(F.col("__stored_version").isNull(), F.lit("new"))
+            .when(_version(self.order_by) > F.col("__stored_version"), F.lit("update"))
+            .otherwise(F.lit("stale")),
+        )
+        # A reliable checkpoint, not a cache: the overwrite below replaces files that this
+        # comparison was computed from, so it must never be recomputed from them.
+        compared = compared.checkpoint(eager=True)
+        changed = compared.filter(F.col("__status") != "stale").select(*columns)
+        updates = compared.filter(F.col("__status") == "update")
+        rewrite = [tuple(r) for r in updates.select(*parts).distinct().collect()]
+        if affected is not None:
+            replaced = stored.join(updates.select(*self.keys), on=self.keys, how="left_semi")
+            values = changed.select(affected(changed).alias("v")).unionByName(
+                replaced.select(affected(replaced).alias("v"))
+            )
+            result.affected = {r[0] for r in values.distinct().collect()}
+        if rewrite:
+            in_rewrite = partition_filter(parts, rewrite)
+            kept = current.filter(in_rewrite)
+            merged = latest_per_key(
+                kept.unionByName(changed.filter(in_rewrite)), self.keys, self.order_by
+            )
+            self._write(merged, "overwrite")
+        appended = changed.filter(~partition_filter(parts, rewrite)) if rewrite else changed
+        self._write(appended, "append")
+        result.rewritten = rewrite
+        return result

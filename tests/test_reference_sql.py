@@ -1,0 +1,83 @@
+"""Every job with a fixed answer against its reference SQL, run by DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import pytest
+from compare import assert_same_rows, duck_rows, spark_rows
+
+from shiftlake.plans import jobs
+from shiftlake.reference_sql import load
+
+# job name -> reference statement
+CASES = {
+    "require_reading_key": "require_reading_key",
+    "require_event_id": "require_event_id",
+    "require_operator_id": "require_operator_id",
+    "dedup_readings": "latest_readings",
+    "dedup_latest_readings": "latest_readings",
+    "dedup_latest_maintenance": "latest_maintenance",
+    "dedup_latest_roster": "latest_roster",
+    "oee_calculated": "oee_calculated",
+    "flag_high_performance": "flag_high_performance",
+    "calendar_parts": "calendar_parts",
+    "flag_oee_mismatch": "flag_oee_mismatch",
+    "flag_negative_quantity": "flag_negative_quantity",
+    "flag_invalid_interval": "flag_invalid_interval",
+    "flag_outliers": "flag_outliers",
+    "flag_outliers_by_line": "flag_outliers_by_line",
+    "filter_valid_measures": "filter_valid_measures",
+    "match_unplanned_reason": "match_unplanned_reason",
+    "shift_quantity_totals": "shift_quantity_totals",
+    "shift_zero_filled_means": "shift_zero_filled_means",
+    "shift_means_skip_null": "shift_means_skip_null",
+    "shift_oee_range": "shift_oee_range",
+    "shift_kpis": "shift_kpis",
+    "maintenance_daily_rollup": "maintenance_daily_rollup",
+    "shift_maintenance_attribution": "shift_maintenance_attribution",
+    "attach_maintenance": "attach_maintenance",
+    "enrich_with_roster": "enrich_with_roster",
+    "shift_fact_table": "shift_fact_table",
+    "cleaned_fact": "cleaned_shift_fact",
+    "shift_fact_etl": "cleaned_shift_fact",
+    "stage_counts": "stage_counts",
+    "fact_preview": "fact_preview",
+    "fact_parquet_export": "cleaned_shift_fact",
+    "fact_csv_export": "cleaned_shift_fact",
+    "fact_parquet_by_date": "cleaned_shift_fact",
+    "incremental_fact_refresh": "cleaned_shift_fact",
+    "silver_readings": "silver_readings",
+    "silver_maintenance": "silver_maintenance",
+    "maintenance_log_upsert": "latest_maintenance",
+    "maintenance_summary": "maintenance_summary",
+    "maintenance_summary_by_line": "maintenance_summary_by_line",
+    "total_maintenance_cost": "total_maintenance_cost",
+    "total_downtime": "total_downtime",
+    "count_events": "count_events",
+    "count_unplanned": "count_unplanned",
+    "mean_downtime": "mean_downtime",
+    "median_downtime": "median_downtime",
+    "stddev_downtime": "stddev_downtime",
+    "business_total_cost": "business_total_cost",
+    "business_total_downtime": "business_total_downtime",
+    "business_event_count": "business_event_count",
+    "business_breakdown_count": "business_breakdown_count",
+    "business_mean_downtime": "business_mean_downtime",
+    "business_questions": "business_questions",
+    "reading_quality_report": "reading_quality_report",
+    "maintenance_quality_report": "maintenance_quality_report",
+    "readings_without_roster": "readings_without_roster",
+    "maintenance_without_production": "maintenance_without_production",
+    "maintenance_overcount_check": "maintenance_overcount_check",
+    "streaming_silver_upsert": "silver_readings",
+    "streaming_shift_totals": "streaming_shift_totals",
+    "streaming_maintenance_rollup": "streaming_maintenance_rollup",
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job", sorted(CASES))
+def test_job_matches_reference_sql(spark, data_dir, folder, job):
+    tables_dir = f"{data_dir}/{folder}"
+    actual = spark_rows(getattr(jobs, job)(spark, tables_dir))
+    expected = duck_rows(load(CASES[job]), tables_dir)
+    assert_same_rows(actual, expected)
