@@ -1 +1 @@
-SELECT COUNT_IF(reason = 'Unplanned Breakdown') AS unplanned_breakdowns FROM maintenance_log
+SELECT COUNT_IF(COALESCE(reason = 'Unplanned Breakdown', false)) AS unplanned_breakdowns FROM maintenance_log

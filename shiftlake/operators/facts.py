@@ -202,9 +202,10 @@ def build_shift_fact(
     are ignored; repeated rows count again. Line-days with maintenance but no readings are
     lost (see the maintenance_without_production report).
 
-    ``roster`` is optional: the fact carries no roster column, so an enrichment join could
-    not change a value. When given it is reduced to one row per operator and joined, which
-    only validates that readings join to the roster without multiplying.
+    ``roster`` is optional and normally omitted: the fact carries no roster column, so the
+    join cannot change a value, and Spark cannot drop it on its own because it does not know
+    the roster is unique per operator. When given it is reduced to one row per operator
+    first, so readings are never multiplied.
     """
     if roster is not None:
         readings = enrich_with_roster(readings, latest_roster(roster))

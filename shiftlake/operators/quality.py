@@ -183,11 +183,18 @@ def flag_outliers(
     if not by:
         names = [f"__{kind}_{c}" for c in columns for kind in ("mean", "sd")]
         scalar = readings.agg(*stats).select(F.struct(*names).alias("s")).select("s").scalar()
+        # Bind the subquery's struct to one column first, so the plan evaluates it once
+        # instead of once per statistic referenced.
+        with_stats = readings.withColumn("__stats", scalar)
         flags = [
-            _outlier_expr(F.col(c), scalar.getField(f"__mean_{c}"), scalar.getField(f"__sd_{c}"), z)
+            _outlier_expr(
+                F.col(c), F.col(f"__stats.__mean_{c}"), F.col(f"__stats.__sd_{c}"), z
+            )
             for c in columns
         ]
-        return readings.withColumn("is_outlier", reduce(lambda a, b: a | b, flags))
+        return with_stats.withColumn("is_outlier", reduce(lambda a, b: a | b, flags)).drop(
+            "__stats"
+        )
 
     group_stats = readings.groupBy(*by).agg(*stats)
     renamed = group_stats.select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shiftlake import schemas
 from shiftlake.functions import metrics as m
-from shiftlake.operators.facts import build_shift_fact
+from shiftlake.operators.facts import build_shift_fact, latest_roster
 from shiftlake.operators.quality import dedup_latest_readings, require_event_id
 from shiftlake.sources import sinks
 
@@ -36,6 +36,7 @@ class EtlRun:
     parquet_path: str
     csv_path: str
     counts: dict[str, int]
+    roster_path: str | None = None
 
 
 def _key_incomplete() -> F.Column:
@@ -43,7 +44,7 @@ def _key_incomplete() -> F.Column:
 
 
 def observed_fact(
-    readings: DataFrame, maintenance: DataFrame, roster: DataFrame | None = None
+    readings: DataFrame, maintenance: DataFrame
 ) -> tuple[DataFrame, dict[str, Observation]]:
     """The cleaned shift fact, instrumented with observations of each stage."""
     obs = {name: Observation(name) for name in ("loaded", "kept", "events", "fact")}
@@ -60,7 +61,7 @@ def observed_fact(
     events = require_event_id(maintenance).observe(
         obs["events"], F.count(F.lit(1)).alias("events_loaded")
     )
-    fact = build_shift_fact(kept, events, roster).observe(
+    fact = build_shift_fact(kept, events).observe(
         obs["fact"], F.count(F.lit(1)).alias("fact_rows")
     )
     return fact, obs
@@ -91,13 +92,22 @@ def run_shift_fact_etl(
     Writes ``<out_dir>/fact_parquet`` (Snappy Parquet) and ``<out_dir>/fact_csv`` (one CSV
     file with a header), each replacing its previous output, so a rerun gives identical
     files. Returns the paths and the stage counts.
+
+    The fact carries no roster attribute, so the roster never enters the fact's plan (a join
+    there could only cost a shuffle or a broadcast and change nothing). When ``roster`` is
+    given, its cleaned form (one latest record per operator) is published beside the fact
+    as ``<out_dir>/operators`` for readers who join the two on operator_id.
     """
-    fact, obs = observed_fact(readings, maintenance, roster)
-    parquet_path = sinks.write_parquet(fact, f"{out_dir.rstrip('/')}/fact_parquet")
+    out_dir = out_dir.rstrip("/")
+    fact, obs = observed_fact(readings, maintenance)
+    parquet_path = sinks.write_parquet(fact, f"{out_dir}/fact_parquet")
     spark = readings.sparkSession
     published = spark.read.schema(schemas.FACT).parquet(parquet_path)
-    csv_path = sinks.write_single_csv(published, f"{out_dir.rstrip('/')}/fact_csv")
-    return EtlRun(parquet_path, csv_path, stage_counts(obs))
+    csv_path = sinks.write_single_csv(published, f"{out_dir}/fact_csv")
+    roster_path = None
+    if roster is not None:
+        roster_path = sinks.write_parquet(latest_roster(roster), f"{out_dir}/operators")
+    return EtlRun(parquet_path, csv_path, stage_counts(obs), roster_path)
 
 
 def stage_counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
