@@ -125,10 +125,27 @@ def write_quarantine(lines: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
+def classified_schema(feed: str) -> T.StructType:
+    """Schema of a feed's classified table (status is the partition column)."""
+    head = [
+        T.StructField("feed", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+        T.StructField(REJECT_REASON, T.StringType()),
+    ]
+    return T.StructType(head + schemas.FEEDS[feed][0].fields + [T.StructField("status", T.StringType())])
+
+
+def _read_classified(spark, path: str, feed: str) -> DataFrame:
+    # Declared schema: a feed with no lines leaves a folder with no data files.
+    return spark.read.schema(classified_schema(feed)).parquet(path)
+
+
 def read_valid(spark, path: str, feed: str) -> DataFrame:
     """The typed valid rows of one feed written by :func:`write_quarantine`."""
     names = schemas.FEEDS[feed][0].fieldNames()
-    return spark.read.parquet(path).filter(F.col("status") == "valid").select(
+    return _read_classified(spark, path, feed).filter(F.col("status") == "valid").select(
         "file_name", "line_no", *names
     )
 
@@ -136,9 +153,9 @@ def read_valid(spark, path: str, feed: str) -> DataFrame:
 def read_rejects(spark, paths: dict[str, str]) -> DataFrame:
     """All rejected lines, with their reason, across the feeds written by :func:`write_quarantine`."""
     parts = [
-        spark.read.parquet(p)
+        _read_classified(spark, p, feed)
         .filter(F.col("status") == "rejected")
         .select("feed", "file_name", "line_no", "line", F.col(REJECT_REASON).alias("reason"))
-        for p in paths.values()
+        for feed, p in paths.items()
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
