@@ -15,28 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftlake import schemas
 from shiftlake.operators import facts, maintenance, quality, reports
 from shiftlake.plans import etl, incremental, upsert
-from shiftlake.session import run_folder, use_utc
+from shiftlake.session import run_folder, use_job_settings
 from shiftlake.sources import quarantine, sinks, tables
 from shiftlake.streaming import jobs as streaming
 
-# Load time stamped on audited rows by the audit job.
-AUDIT_RUN_TS = dt.datetime(2026, 4, 2, 6, 0, 0, tzinfo=dt.timezone.utc)
 # Readings received before this instant form the first load of the incremental job.
 INCREMENTAL_CUTOFF = dt.datetime(2026, 3, 20, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    use_job_settings(spark)
     return tables.line_readings(spark, tables_dir)
 
 
 def _maintenance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    use_job_settings(spark)
     return tables.maintenance_log(spark, tables_dir)
 
 
 def _roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    use_job_settings(spark)
     return tables.operator_roster(spark, tables_dir)
 
 
@@ -374,7 +372,7 @@ def maintenance_without_production(spark: SparkSession, tables_dir: str) -> Data
 
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every landing line; write typed valid rows and rejects; return the rejects."""
-    use_utc(spark)
+    use_job_settings(spark)
     lines = tables.landing_files(spark, tables_dir)
     paths = quarantine.write_quarantine(lines, run_folder(spark, "quarantine_invalid_rows"))
     return quarantine.read_rejects(spark, paths)
@@ -392,7 +390,7 @@ def _stream_source(tables_dir: str, name: str) -> str:
 
 
 def streaming_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    use_job_settings(spark)
     work = run_folder(spark, "streaming_silver_upsert")
     query = streaming.start_silver_upsert(
         spark, _stream_source(tables_dir, "line_readings"), f"{work}/silver", f"{work}/checkpoint"
@@ -402,7 +400,7 @@ def streaming_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_shift_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    use_job_settings(spark)
     work = run_folder(spark, "streaming_shift_totals")
     query = streaming.start_shift_totals(
         spark, _stream_source(tables_dir, "line_readings"), work, f"{work}/checkpoint"
@@ -412,7 +410,7 @@ def streaming_shift_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_maintenance_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    use_job_settings(spark)
     work = run_folder(spark, "streaming_maintenance_rollup")
     query = streaming.start_maintenance_rollup(
         spark, _stream_source(tables_dir, "maintenance_log"), work, f"{work}/checkpoint"

@@ -20,6 +20,19 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def use_job_settings(spark: SparkSession) -> SparkSession:
+    """Settings every job runs with: UTC, and no map-side window group limit.
+
+    Latest-version deduplication keeps one row per natural key, and almost every key has a
+    single version (redeliveries and corrections are a few percent). Spark's partial window
+    group limit would sort every row before the shuffle to drop those few percent early; a
+    single sort after the shuffle is cheaper, so the limit is applied only there.
+    """
+    use_utc(spark)
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "-1")
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

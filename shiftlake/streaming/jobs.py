@@ -240,7 +240,7 @@ def start_production_file_ingest(
     out_path: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Ingest production CSV files landing in ``watch_dir`` into Parquet at ``out_path``.
 
@@ -254,7 +254,7 @@ def start_production_file_ingest(
         "production",
         strict=False,
         stream=True,
-        extra_options={"maxFilesPerTrigger": str(max_files_per_trigger)},
+        extra_options={"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else None,
     ).select("*", F.col("_metadata.file_name").alias("source_file"))
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -8,9 +8,8 @@ readings, a hash bucket of the id for events), so a key never changes partition.
    (key and version columns only),
 3. drops rows that are not newer than the stored version (exact redeliveries, stale
    corrections),
-4. rewrites, with dynamic partition overwrite, only the partitions that hold a real update,
-   and
-5. appends rows whose keys are new.
+4. appends rows whose keys are new, and
+5. rewrites, with dynamic partition overwrite, only the partitions that hold a real update.
 
 Replaying a batch after a failure is harmless: its rows are then found with an equal version
 and dropped, so the table converges to the same content. Partition values touched by one
@@ -27,7 +26,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.operators.quality import latest_per_key, require_not_null
-from shiftlake.session import checkpoint_root
 
 
 def partition_filter(columns: list[str], values: list[tuple]) -> Column:
@@ -72,7 +70,6 @@ class KeyedParquetTable:
         self.keys = keys
         self.order_by = order_by
         self.partition_by = partition_by
-        checkpoint_root(spark)
 
     def read(self) -> DataFrame | None:
         try:
@@ -128,26 +125,31 @@ class KeyedParquetTable:
             .when(_version(self.order_by) > F.col("__stored_version"), F.lit("update"))
             .otherwise(F.lit("stale")),
         )
-        # A reliable checkpoint, not a cache: the overwrite below replaces files that this
-        # comparison was computed from, so it must never be recomputed from them.
-        compared = compared.checkpoint(eager=True)
-        changed = compared.filter(F.col("__status") != "stale").select(*columns)
-        updates = compared.filter(F.col("__status") == "update")
-        rewrite = [tuple(r) for r in updates.select(*parts).distinct().collect()]
-        if affected is not None:
-            replaced = stored.join(updates.select(*self.keys), on=self.keys, how="left_semi")
-            values = changed.select(affected(changed).alias("v")).unionByName(
-                replaced.select(affected(replaced).alias("v"))
-            )
-            result.affected = {r[0] for r in values.distinct().collect()}
-        if rewrite:
+        compared = compared.persist()
+        try:
+            changed = compared.filter(F.col("__status") != "stale").select(*columns)
+            updates = compared.filter(F.col("__status") == "update")
+            rewrite = [tuple(r) for r in updates.select(*parts).distinct().collect()]
+            if affected is not None:
+                replaced = stored.join(updates.select(*self.keys), on=self.keys, how="left_semi")
+                values = changed.select(affected(changed).alias("v")).unionByName(
+                    replaced.select(affected(replaced).alias("v"))
+                )
+                result.affected = {r[0] for r in values.distinct().collect()}
+            # New keys outside the rewritten partitions are appended first; the rewrite comes
+            # last. Both are computed from the file listing taken before the merge, and the
+            # rewrite is the only step that removes files, so nothing is ever recomputed from
+            # files that are gone, and a replay after a crash between the two steps finds the
+            # appended rows already stored and skips them.
             in_rewrite = partition_filter(parts, rewrite)
-            kept = current.filter(in_rewrite)
-            merged = latest_per_key(
-                kept.unionByName(changed.filter(in_rewrite)), self.keys, self.order_by
-            )
-            self._write(merged, "overwrite")
-        appended = changed.filter(~partition_filter(parts, rewrite)) if rewrite else changed
-        self._write(appended, "append")
-        result.rewritten = rewrite
+            self._write(changed.filter(~in_rewrite), "append")
+            if rewrite:
+                kept = current.filter(in_rewrite)
+                merged = latest_per_key(
+                    kept.unionByName(changed.filter(in_rewrite)), self.keys, self.order_by
+                )
+                self._write(merged, "overwrite")
+            result.rewritten = rewrite
+        finally:
+            compared.unpersist()
         return result

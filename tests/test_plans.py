@@ -33,13 +33,13 @@ def test_plans_stay_in_the_jvm_and_never_pair_rows(spark, data_dir, job):
         assert node not in plan, f"{job} plans {node}"
 
 
-def test_dedup_limits_each_key_before_the_shuffle(spark, data_dir):
+def test_dedup_shuffles_once_and_sorts_only_after_the_shuffle(spark, data_dir):
     plan = _plan(jobs.dedup_latest_readings(spark, f"{data_dir}/sf0.001"))
     lines = plan.splitlines()
-    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
-    assert any("row_number(), 1, Partial" in line for line in lines[exchange:])
-    assert any("row_number(), 1, Final" in line for line in lines[:exchange])
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(timestamp" in line)
     assert plan.count("Exchange hashpartitioning") == 1
+    assert not any("Sort [" in line for line in lines[exchange:])
+    assert any("Sort [" in line for line in lines[:exchange])
 
 
 def test_fact_reads_only_needed_columns_and_pushes_key_filters(spark, data_dir):
