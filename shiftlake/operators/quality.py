@@ -62,12 +62,11 @@ def match_unplanned_reason(maintenance: DataFrame) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
     """Keep one whole row per key: the greatest by ``order_by`` (descending, NULLs last).
 
-    One shuffle on the key, one sort within each key after it. Spark can also apply the
-    ``row_number() == 1`` limit before the shuffle (a window group limit), which pays off
-    when keys have many versions; the jobs switch that off because their keys rarely have
-    more than one (see :func:`shiftlake.session.use_job_settings`). Callers choose an order
-    that is total within a key (or under which tied rows are identical), which makes the
-    survivor independent of partitioning and reruns.
+    Spark plans ``row_number() == 1`` as a window group limit on both sides of the shuffle:
+    each task keeps only its local winner per key before rows move, so even a key repeated
+    millions of times (a redelivery storm) reaches the reducer as one row per map task.
+    Callers choose an order that is total within a key (or under which tied rows are
+    identical), which makes the survivor independent of partitioning and reruns.
     """
     window = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order_by])
     rank = "__version_rank"

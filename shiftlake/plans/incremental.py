@@ -50,14 +50,16 @@ def refresh_fact(
 ) -> str:
     """Rebuild and overwrite only the dates touched by readings received since ``since``.
 
-    The touched dates are a small set (one row per calendar day), so the semi-join that
-    restricts readings to them is broadcast; when the readings are stored partitioned by
-    date the same join prunes whole partitions at scan time.
+    The touched dates have at most one row per calendar day in the data's time span, a
+    bound that does not grow with the number of readings, so they are broadcast: the
+    semi-join that keeps the readings of those dates then needs no shuffle of the readings
+    (a busy date would otherwise land in one task), and when the readings are stored
+    partitioned by date the same join prunes whole partitions at scan time.
     """
-    dates = touched_dates(readings, since)
+    dates = F.broadcast(touched_dates(readings, since).withColumnRenamed("date", "__date"))
     affected = (
         readings.withColumn("__date", m.calendar_date("timestamp"))
-        .join(dates.withColumnRenamed("date", "__date"), on="__date", how="left_semi")
+        .join(dates, on="__date", how="left_semi")
         .drop("__date")
     )
     fact = clean_fact(affected, maintenance)

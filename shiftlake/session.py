@@ -21,15 +21,14 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def use_job_settings(spark: SparkSession) -> SparkSession:
-    """Settings every job runs with: UTC, and no map-side window group limit.
+    """Settings every job runs with: calendar parts in UTC.
 
-    Latest-version deduplication keeps one row per natural key, and almost every key has a
-    single version (redeliveries and corrections are a few percent). Spark's partial window
-    group limit would sort every row before the shuffle to drop those few percent early; a
-    single sort after the shuffle is cheaper, so the limit is applied only there.
+    Deduplication relies on Spark's window group limit, which keeps at most one row per key
+    in each task before the shuffle. That sort costs some time when keys rarely repeat, but
+    it is what keeps a key redelivered millions of times from landing whole in one task, so
+    the jobs leave it on.
     """
     use_utc(spark)
-    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "-1")
     return spark
 
 
