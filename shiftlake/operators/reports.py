@@ -8,12 +8,17 @@ ever gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlake import schemas
 from shiftlake.functions import metrics as m
-from shiftlake.operators.quality import require_event_id, require_reading_key
+from shiftlake.operators.quality import (
+    dedup_latest_readings,
+    dedup_latest_roster,
+    require_event_id,
+    require_reading_key,
+)
 
 
 def _flag_count(flag) -> F.Column:
@@ -122,3 +127,50 @@ def maintenance_overcount_check(fact: DataFrame, maintenance: DataFrame) -> Data
     return per_day.join(true_events, on=schemas.LINE_DAY, how="left").withColumn(
         "true_events", F.coalesce("true_events", F.lit(0).cast("bigint"))
     )
+
+
+def operator_performance(readings: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per operator on the cleaned readings: readings run, units produced and scrapped, scrap
+    rate, mean reported OEE (missing values skipped) and fast-line readings, with the
+    operator's latest roster record (name, team, skill level; NULL when not on the roster).
+
+    Readings are aggregated per operator first, with partial aggregation absorbing a busy
+    operator, and only then joined to the one-row-per-operator roster.
+    """
+    per_operator = (
+        dedup_latest_readings(readings)
+        .filter(F.col("operator_id").isNotNull())
+        .groupBy("operator_id")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.sum("produced_qty").cast("bigint").alias("total_produced"),
+            F.sum("scrap_qty").cast("bigint").alias("total_scrap"),
+            F.avg("oee").alias("avg_oee"),
+            _flag_count(m.is_high_performance()).alias("high_performance_rows"),
+        )
+        .withColumn("scrap_rate", m.scrap_rate())
+    )
+    people = dedup_latest_roster(roster).select("operator_id", "name", "team", "skill_level")
+    return per_operator.join(people, on="operator_id", how="left").select(
+        "operator_id", "name", "team", "skill_level", "readings", "total_produced",
+        "total_scrap", "scrap_rate", "avg_oee", "high_performance_rows",
+    )
+
+
+def machine_state_profile(readings: DataFrame) -> DataFrame:
+    """Per UTC line-day of the cleaned readings and machine state: readings in that state and
+    their share of the line-day's readings (a missing state is its own group).
+
+    The share's denominator is a window over the aggregated rows of a line-day (at most a
+    handful of states each), never over raw readings.
+    """
+    per_state = (
+        dedup_latest_readings(readings)
+        .withColumn("date", m.calendar_date("timestamp"))
+        .groupBy(*schemas.LINE_DAY, "machine_state")
+        .agg(F.count(F.lit(1)).alias("readings"))
+    )
+    day = Window.partitionBy(*schemas.LINE_DAY)
+    return per_state.withColumn(
+        "share_of_day", F.col("readings") / F.sum("readings").over(day)
+    )

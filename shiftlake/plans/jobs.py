@@ -359,6 +359,14 @@ def readings_without_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.readings_without_roster(_readings(spark, tables_dir), _roster(spark, tables_dir))
 
 
+def operator_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.operator_performance(_readings(spark, tables_dir), _roster(spark, tables_dir))
+
+
+def machine_state_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.machine_state_profile(_readings(spark, tables_dir))
+
+
 def maintenance_without_production(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.maintenance_without_production(
         _maintenance(spark, tables_dir), _readings(spark, tables_dir)

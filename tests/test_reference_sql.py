@@ -67,6 +67,8 @@ CASES = {
     "maintenance_quality_report": "maintenance_quality_report",
     "readings_without_roster": "readings_without_roster",
     "maintenance_without_production": "maintenance_without_production",
+    "operator_performance": "operator_performance",
+    "machine_state_profile": "machine_state_profile",
     "maintenance_overcount_check": "maintenance_overcount_check",
     "streaming_silver_upsert": "silver_readings",
     "streaming_shift_totals": "streaming_shift_totals",
