@@ -54,6 +54,18 @@ def test_strict_scan_fails_on_any_bad_line(spark, scratch, bad):
         csv_feeds.scan_maintenance_csv(spark, folder).collect()
 
 
+def test_landed_strict_scan_fails_even_for_a_narrow_query(spark, scratch):
+    folder = f"{scratch}/maint"
+    _write(folder, "a.csv", [MAINT_HEADER, GOOD, LINES[2]])
+    # A lazy scan only converts the columns a query reads, so this count succeeds.
+    assert csv_feeds.scan_maintenance_csv(spark, folder).select("event_id").count() == 2
+    with pytest.raises(Exception):
+        csv_feeds.scan_maintenance_csv(spark, folder, land_at=f"{scratch}/bronze").select("event_id").count()
+    _write(folder, "a.csv", [MAINT_HEADER, GOOD, LINES[1]])
+    landed = csv_feeds.scan_maintenance_csv(spark, folder, land_at=f"{scratch}/bronze")
+    assert sorted(r.event_id for r in landed.collect()) == ["MEV-1", "MEV-2"]
+
+
 def test_strict_scan_fails_on_a_swapped_header(spark, scratch):
     header = MAINT_HEADER.replace("downtime_min,technician_id", "technician_id,downtime_min")
     folder = f"{scratch}/maint"
