@@ -1,10 +1,11 @@
 """Keyed upserts into a current-state table that persists between batches.
 
-The table is a folder of committed versions, ``<root>/version=<n>``, each a complete Parquet
-snapshot written by one Spark job. Merging a batch reads the current version, keeps the latest
-row per key over it and the batch, and commits the result as the next version, so
+The table is a series of committed versions (see :mod:`shiftlake.sources.versions`), each a
+complete Parquet snapshot written by one Spark job. Merging a batch reads the current version,
+keeps the latest row per key over it and the batch, and commits the result as the next
+version, so
 
-- a batch merges atomically (a version becomes visible only when its write job commits),
+- a batch merges atomically (a version becomes visible only once its commit is recorded),
 - reapplying a batch produces the same rows (latest-per-key is idempotent), and
 - a reader always sees one whole version.
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from shiftlake import schemas
 from shiftlake.functions import metrics as m
 from shiftlake.operators.quality import latest_per_key, require_not_null
+from shiftlake.sources.versions import CommittedVersions
 
 
 class VersionedTable:
@@ -29,48 +31,27 @@ class VersionedTable:
     def __init__(
         self, spark: SparkSession, root: str, keys: list[str], order_by: list[str], schema=None
     ):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        self.versions = CommittedVersions(spark, root, schema)
         self.keys = keys
         self.order_by = order_by
-        self.schema = schema
-        self._version: int | None = None
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/version={version}"
 
     def latest_version(self) -> int:
         """The highest committed version, or -1 for an empty table."""
-        if self._version is None:
-            try:
-                row = self.spark.read.parquet(self.root).agg(F.max("version")).first()
-                self._version = -1 if row is None or row[0] is None else int(row[0])
-            except Exception as err:  # no committed version yet
-                if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                    raise
-                self._version = -1
-        return self._version
+        return self.versions.latest_version()
 
     def current(self) -> DataFrame | None:
-        version = self.latest_version()
-        if version < 0:
-            return None
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(self._path(version))
+        """The latest committed state, None before the first merge."""
+        return self.versions.read()
 
     def merge(self, batch: DataFrame) -> int:
         """Merge ``batch`` (rows with a NULL key part are rejected); returns the new version."""
+        version = self.latest_version()
         rows = require_not_null(batch, self.keys)
-        current = self.current()
+        current = self.versions.read(version)
         if current is not None:
             rows = current.unionByName(rows.select(*current.columns))
         merged = latest_per_key(rows, self.keys, self.order_by)
-        version = self.latest_version() + 1
-        merged.write.mode("overwrite").parquet(self._path(version))
-        self._version = version
-        return version
+        return self.versions.publish(merged, version + 1)
 
 
 def upsert_by_export_date(

@@ -16,7 +16,6 @@ micro-batch replayed after a stop or a failure neither loses nor double-counts r
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +25,7 @@ from shiftlake.functions import metrics as m
 from shiftlake.operators.facts import maintenance_daily_rollup
 from shiftlake.operators.quality import enrich_silver_readings, require_event_id, require_reading_key
 from shiftlake.sources.csv_feeds import read_feed_csv
+from shiftlake.sources.versions import CommittedVersions
 from shiftlake.streaming.keyed_table import KeyedParquetTable, partition_filter
 
 # Hash buckets of the maintenance state; an event's bucket depends only on its id.
@@ -50,18 +50,6 @@ def _start(stream: DataFrame, process, checkpoint: str, available_now: bool) ->
     return writer.start()
 
 
-def read_latest_version(spark: SparkSession, root: str, column: str = "batch_id") -> DataFrame | None:
-    """The rows of the highest ``<column>=<n>`` folder under ``root`` (None when empty)."""
-    try:
-        versions = spark.read.parquet(root)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    latest = versions.agg(F.max(column)).first()[0]
-    return versions.filter(F.col(column) == F.lit(latest)).drop(column)
-
-
 # ---------------------------------------------------------------------------------------------
 # Cleaned readings
 # ---------------------------------------------------------------------------------------------
@@ -196,15 +184,15 @@ def event_bucket(n: int = EVENT_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64("event_id"), F.lit(n)).cast("int")
 
 
-def maintenance_rollup_batch(state: KeyedParquetTable, rollup_root: str):
+def maintenance_rollup_batch(state: KeyedParquetTable, rollup: CommittedVersions):
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = require_event_id(batch).select(*_EVENT_STATE_COLUMNS).withColumn("bucket", event_bucket())
         state.merge(rows)
         # The roll-up is small (one row per line-day) and is recomputed from the current
-        # versions, then published as a new version folder per batch. An event whose newer
-        # export moves it to another day leaves no stale total behind.
-        rollup = maintenance_daily_rollup(state.read())
-        rollup.write.mode("overwrite").parquet(f"{rollup_root}/batch_id={batch_id}")
+        # versions, then published as the batch's version. An event whose newer export moves
+        # it to another day leaves no stale total behind, and a replayed batch republishes
+        # the same rows under the same version.
+        rollup.publish(maintenance_daily_rollup(state.read()), batch_id)
 
     return process
 
@@ -222,11 +210,13 @@ def start_maintenance_rollup(
         spark, f"{work_dir}/events_state", schemas.EVENT_KEY, schemas.EVENT_VERSION, ["bucket"]
     )
     stream = table_stream(spark, source, schemas.MAINTENANCE_LOG, max_files_per_trigger)
-    return _start(stream, maintenance_rollup_batch(state, f"{work_dir}/rollup"), checkpoint, available_now)
+    rollup = CommittedVersions(spark, f"{work_dir}/rollup")
+    return _start(stream, maintenance_rollup_batch(state, rollup), checkpoint, available_now)
 
 
 def read_maintenance_rollup(spark: SparkSession, work_dir: str) -> DataFrame | None:
-    return read_latest_version(spark, f"{work_dir}/rollup")
+    """The latest committed line-day maintenance totals."""
+    return CommittedVersions(spark, f"{work_dir}/rollup").read()
 
 
 # ---------------------------------------------------------------------------------------------
