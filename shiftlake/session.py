@@ -35,16 +35,14 @@ def use_job_settings(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only when
-    neither is set does the library pick one: a folder inside the session's warehouse
-    directory, which a cluster keeps on shared storage like its tables.
+    Read from the ``spark.checkpoint.dir`` setting. Only when it is unset does the library
+    pick one: a folder inside the session's warehouse directory, which a cluster keeps on
+    shared storage like its tables.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
