@@ -5,6 +5,9 @@ row per committed version. A version's data is written first (replacing any left
 attempt that failed), and only then is its commit row appended, so a reader that takes the
 highest committed version never sees a version whose files are still being moved into
 place. Publishing the same version again rewrites it with the same rows.
+
+A table has one writer at a time; the writer remembers the version it last committed, so
+only its first lookup reads the commit rows.
 """
 
 from __future__ import annotations
@@ -28,19 +31,22 @@ class CommittedVersions:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._latest: int | None = None
 
     def data_path(self, version: int) -> str:
         return f"{self.root}/data/version={version}"
 
     def latest_version(self) -> int:
         """The highest committed version, or -1 when nothing is committed yet."""
-        try:
-            row = self.spark.read.parquet(f"{self.root}/commits").agg(F.max("version")).first()
-        except AnalysisException as err:
-            if _missing(err):
-                return -1
-            raise
-        return -1 if row is None or row[0] is None else int(row[0])
+        if self._latest is None:
+            try:
+                row = self.spark.read.parquet(f"{self.root}/commits").agg(F.max("version")).first()
+            except AnalysisException as err:
+                if not _missing(err):
+                    raise
+                row = None
+            self._latest = -1 if row is None or row[0] is None else int(row[0])
+        return self._latest
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """Rows of ``version`` (default: the latest committed one), None when there is none."""
@@ -59,4 +65,5 @@ class CommittedVersions:
             [(version, dt.datetime.now(dt.timezone.utc))], "version int, committed_at timestamp"
         )
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        self._latest = max(version, self.latest_version())
         return version
