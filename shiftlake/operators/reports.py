@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shiftlake import schemas
 from shiftlake.functions import metrics as m
 from shiftlake.operators.quality import (
+    dedup_latest_maintenance,
     dedup_latest_readings,
     dedup_latest_roster,
     require_event_id,
@@ -174,3 +175,66 @@ def machine_state_profile(readings: DataFrame) -> DataFrame:
     return per_state.withColumn(
         "share_of_day", F.col("readings") / F.sum("readings").over(day)
     )
+
+
+def unplanned_breakdown_mtbf(maintenance: DataFrame) -> DataFrame:
+    """Mean time between unplanned breakdowns per line, on each event's latest export.
+
+    An unplanned breakdown is an event whose reason mentions 'unplanned' in any case and
+    whose start is known. The mean gap between consecutive breakdowns equals
+    (last start - first start) / (count - 1), so it is an aggregate with partial aggregation
+    rather than a window that would gather a busy line's events into one task. NULL for a
+    line with a single breakdown.
+    """
+    events = dedup_latest_maintenance(maintenance).filter(
+        m.mentions_unplanned() & F.col("start_time").isNotNull()
+    )
+    per_line = events.groupBy(*schemas.LINE).agg(
+        F.count(F.lit(1)).alias("unplanned_breakdowns"),
+        F.min("start_time").alias("first_breakdown"),
+        F.max("start_time").alias("last_breakdown"),
+    )
+    span_hours = (
+        F.unix_micros(F.col("last_breakdown")) - F.unix_micros(F.col("first_breakdown"))
+    ) / F.lit(3_600_000_000.0)
+    return per_line.withColumn(
+        "mean_hours_between",
+        F.when(F.col("unplanned_breakdowns") > 1, span_hours / (F.col("unplanned_breakdowns") - 1)),
+    )
+
+
+def downtime_reconciliation(readings: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """Per UTC line-day, readings reported in state Down next to the maintenance log.
+
+    Cleaned readings give the line-day's readings and those in state 'Down'; maintenance
+    rows with an event_id and a start give the events and downtime minutes charged to that
+    start date (missing minutes as 0). A full outer join of the two line-day aggregates keeps
+    days seen by only one side: down readings with no maintenance point at downtime the
+    maintenance system never recorded, maintenance without readings at lines not reporting.
+    """
+    produced = (
+        dedup_latest_readings(readings)
+        .withColumn("date", m.calendar_date("timestamp"))
+        .groupBy(*schemas.LINE_DAY)
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            _flag_count(F.col("machine_state") == F.lit("Down")).alias("down_readings"),
+        )
+    )
+    maintained = (
+        maintenance.filter(F.col("event_id").isNotNull() & F.col("start_time").isNotNull())
+        .withColumn("date", m.calendar_date("start_time"))
+        .groupBy(*schemas.LINE_DAY)
+        .agg(
+            F.count(F.lit(1)).alias("maintenance_events"),
+            F.sum(F.coalesce(F.col("downtime_min").cast("bigint"), F.lit(0))).alias("maintenance_downtime_min"),
+        )
+    )
+    joined = produced.join(maintained, on=schemas.LINE_DAY, how="full_outer")
+    return joined.select(
+        *schemas.LINE_DAY,
+        F.coalesce("readings", F.lit(0).cast("bigint")).alias("readings"),
+        F.coalesce("down_readings", F.lit(0).cast("bigint")).alias("down_readings"),
+        F.coalesce("maintenance_events", F.lit(0).cast("bigint")).alias("maintenance_events"),
+        F.coalesce("maintenance_downtime_min", F.lit(0).cast("bigint")).alias("maintenance_downtime_min"),
+    )

@@ -423,6 +423,16 @@ def machine_state_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.machine_state_profile(_readings(spark, tables_dir))
 
 
+def unplanned_breakdown_mtbf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean hours between unplanned breakdowns per line, on each event's latest export."""
+    return reports.unplanned_breakdown_mtbf(_maintenance(spark, tables_dir))
+
+
+def downtime_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per line-day, readings in state Down next to maintenance events and minutes."""
+    return reports.downtime_reconciliation(_readings(spark, tables_dir), _maintenance(spark, tables_dir))
+
+
 def maintenance_without_production(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line-days with maintenance but no readings, which the fact cannot carry."""
     return reports.maintenance_without_production(

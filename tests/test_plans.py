@@ -18,7 +18,8 @@ LAZY_JOBS = [
     "maintenance_summary", "maintenance_summary_by_line", "approx_downtime_quantiles_by_line",
     "business_questions", "reading_quality_report", "maintenance_quality_report",
     "readings_without_roster", "maintenance_without_production", "maintenance_overcount_check",
-    "operator_performance", "machine_state_profile",
+    "operator_performance", "machine_state_profile", "unplanned_breakdown_mtbf",
+    "downtime_reconciliation",
 ]
 
 

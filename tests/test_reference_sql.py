@@ -69,6 +69,8 @@ CASES = {
     "maintenance_without_production": "maintenance_without_production",
     "operator_performance": "operator_performance",
     "machine_state_profile": "machine_state_profile",
+    "unplanned_breakdown_mtbf": "unplanned_breakdown_mtbf",
+    "downtime_reconciliation": "downtime_reconciliation",
     "maintenance_overcount_check": "maintenance_overcount_check",
     "streaming_silver_upsert": "silver_readings",
     "streaming_shift_totals": "streaming_shift_totals",
