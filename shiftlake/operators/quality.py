@@ -183,7 +183,7 @@ def flag_outliers(
 
     if not by:
         names = [f"__{kind}_{c}" for c in columns for kind in ("mean", "sd")]
-        scalar = readings.agg(*stats).select(F.struct(*names).alias("s")).select("s").scalar()
+        scalar = readings.agg(*stats).select(F.struct(*names)).scalar()
         # Bind the subquery's struct to one column first, so the plan evaluates it once
         # instead of once per statistic referenced.
         with_stats = readings.withColumn("__stats", scalar)
@@ -208,7 +208,7 @@ def flag_outliers(
         _outlier_expr(F.col(c), F.col(f"__mean_{c}"), F.col(f"__sd_{c}"), z) for c in columns
     ]
     out = joined.withColumn("is_outlier", reduce(lambda a, b: a | b, flags))
-    return out.drop(*[n for n in renamed.columns])
+    return out.drop(*renamed.columns)
 
 
 # ---------------------------------------------------------------------------------------------
