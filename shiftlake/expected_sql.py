@@ -1,4 +1,4 @@
-"""Reference SQL: statements that state, independently of Spark, what a job returns.
+"""Expected-result SQL: statements that state, independently of Spark, what a job returns.
 
 Each ``<name>.sql`` file sits beside the module that computes the same result and is written
 in portable analytic SQL (run with DuckDB over views named after the stored tables:
@@ -21,10 +21,10 @@ def _index() -> dict[str, Path]:
 
 
 def names() -> list[str]:
-    """Names of all reference statements."""
+    """Names of all expected-result statements."""
     return sorted(_index())
 
 
 def load(name: str) -> str:
-    """The text of reference statement ``name``."""
+    """The text of expected-result statement ``name``."""
     return _index()[name].read_text()

@@ -6,7 +6,7 @@ stored table form that adds the arrival or export time used to pick the latest v
 a record. The fact table is the published date x factory x line x shift roll-up.
 
 Schemas are always declared, never inferred: CSV scans bind fields by position, so column
-order here is part of the contract with the plants.
+order here is part of the file layout agreed with the plants.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ UTC = "UTC"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC (calendar dates and hours are UTC by contract)."""
+    """Pin the session time zone to UTC (calendar dates and hours are defined in UTC)."""
     spark.conf.set("spark.sql.session.timeZone", UTC)
     return spark
 

@@ -1,4 +1,4 @@
-"""Every job with a fixed answer against its reference SQL, run by DuckDB on the same tables."""
+"""Every job with a fixed answer against its expected-result SQL, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ import pytest
 from compare import assert_same_rows, duck_rows, spark_rows
 
 from shiftlake.plans import jobs
-from shiftlake.reference_sql import load
+from shiftlake.expected_sql import load
 
-# job name -> reference statement
+# job name -> expected-result statement
 CASES = {
     "require_reading_key": "require_reading_key",
     "require_event_id": "require_event_id",
@@ -80,7 +80,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_dir, folder, job):
+def test_job_matches_expected_sql(spark, data_dir, folder, job):
     tables_dir = f"{data_dir}/{folder}"
     actual = spark_rows(getattr(jobs, job)(spark, tables_dir))
     expected = duck_rows(load(CASES[job]), tables_dir)
