@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
+import duckdb
 from frames import maintenance, ts
 
 from shiftlake.operators import maintenance as stats
 from shiftlake.operators.facts import maintenance_daily_rollup
+from shiftlake.plans import jobs
 
 
 def _log(spark):
@@ -91,3 +95,23 @@ def test_daily_rollup_keeps_negatives_and_counts_ids(spark):
     assert (rows["2026-03-02"].total_downtime_min, rows["2026-03-02"].maintenance_events) == (15, 1)
     assert rows["2026-03-02"].total_maintenance_cost_eur == -2.0
     assert rows["None"].maintenance_events == 1
+
+
+def test_approximate_quantiles_on_the_tables_stay_within_one_percent_of_rank(spark, data_dir):
+    tables_dir = f"{data_dir}/sf0.01"
+    got = {(r.factory_id, r.line_id): r for r in jobs.approx_downtime_quantiles_by_line(spark, tables_dir).collect()}
+    values: dict = {}
+    rows = duckdb.sql(
+        f"SELECT factory_id, line_id, downtime_min FROM '{tables_dir}/maintenance_log.parquet' "
+        "WHERE cost_eur >= 0 AND downtime_min >= 0"
+    ).fetchall()
+    for factory, line, minutes in rows:
+        values.setdefault((factory, line), []).append(minutes)
+    assert set(got) == set(values)
+    for key, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        assert got[key].valid_events == n
+        for q, p in ((got[key].approx_median_downtime, 0.5), (got[key].approx_p90_downtime, 0.9)):
+            ranks = [i + 1 for i, v in enumerate(vs) if v == q]
+            assert ranks and min(abs(r - math.ceil(p * n)) for r in ranks) <= math.ceil(0.01 * n)
