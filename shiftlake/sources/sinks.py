@@ -7,6 +7,7 @@ move rows through the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftlake import schemas
 
@@ -53,33 +54,42 @@ def read_single_csv(spark: SparkSession, path: str, schema=schemas.FACT) -> Data
     )
 
 
-def _cluster_by_partition(df: DataFrame, partition_by: list[str], cluster_by: list[str]) -> DataFrame:
-    # Range partitioning on the partition column plus finer columns: each task writes a
-    # contiguous key range, so a partition value gets few files, and a value holding a large
-    # share of the rows is still split over several tasks.
-    return df.repartitionByRange(*partition_by, *cluster_by)
+def _spread_within_partition(
+    df: DataFrame, partition_by: list[str], spread_by: list[str], files_per_partition: int
+) -> DataFrame:
+    # Hash on the partition columns plus a small salt from finer columns: a partition value
+    # is written by at most ``files_per_partition`` tasks (so it gets few files), and a value
+    # holding a large share of the rows is still split over that many tasks. Unlike range
+    # partitioning, hashing needs no sampling pass over the input.
+    if not spread_by or files_per_partition <= 1:
+        return df.repartition(*partition_by)
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(files_per_partition))
+    return df.repartition(*partition_by, salt)
 
 
 def write_partitioned(
     df: DataFrame,
     path: str,
     partition_by: list[str] | None = None,
-    cluster_by: list[str] | None = None,
+    spread_by: list[str] | None = None,
     dynamic: bool = False,
     compression: str = "snappy",
+    files_per_partition: int = 4,
 ) -> str:
     """Write ``df`` as Parquet with one folder per value of ``partition_by``.
 
-    With ``dynamic=False`` the whole output is replaced. With ``dynamic=True`` only the
-    partitions present in ``df`` are replaced and all others keep their files, which is how
-    an incremental run refreshes the dates it touched.
+    Rows of one partition value are spread by ``spread_by`` (default: factory and line)
+    over at most ``files_per_partition`` writer tasks. With ``dynamic=False`` the whole
+    output is replaced. With ``dynamic=True`` only the partitions present in ``df`` are
+    replaced and all others keep their files, which is how an incremental run refreshes the
+    dates it touched.
     """
     partition_by = partition_by or ["date"]
-    cluster_by = cluster_by if cluster_by is not None else [
+    spread_by = spread_by if spread_by is not None else [
         c for c in ("factory_id", "line_id") if c in df.columns
     ]
     writer = (
-        _cluster_by_partition(df, partition_by, cluster_by)
+        _spread_within_partition(df, partition_by, spread_by, files_per_partition)
         .write.mode("overwrite")
         .option("compression", compression)
         .partitionBy(*partition_by)
