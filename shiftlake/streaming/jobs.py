@@ -55,9 +55,18 @@ def _start(stream: DataFrame, process, checkpoint: str, available_now: bool) ->
 # ---------------------------------------------------------------------------------------------
 
 
-def silver_table(spark: SparkSession, path: str) -> KeyedParquetTable:
-    """The cleaned reading table: one row per natural key, partitioned by reading date."""
-    return KeyedParquetTable(spark, path, schemas.READING_KEY, schemas.READING_VERSION, ["date"])
+def silver_table(
+    spark: SparkSession, path: str, partition_by: tuple[str, ...] = ("date",)
+) -> KeyedParquetTable:
+    """The cleaned reading table: one row per natural key, partitioned by reading date.
+
+    A micro-batch reads the stored keys of every partition it touches, so for large daily
+    volumes pass ``("date", "hour")``: both are functions of the reading's timestamp, and a
+    batch of current readings then touches one hour instead of a whole day.
+    """
+    return KeyedParquetTable(
+        spark, path, schemas.READING_KEY, schemas.READING_VERSION, list(partition_by)
+    )
 
 
 def silver_upsert_batch(table: KeyedParquetTable):
@@ -74,10 +83,12 @@ def start_silver_upsert(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    partition_by: tuple[str, ...] = ("date",),
 ) -> StreamingQuery:
     """Maintain the cleaned reading table at ``target`` from the reading stream at ``source``."""
     stream = table_stream(spark, source, schemas.LINE_READINGS, max_files_per_trigger)
-    return _start(stream, silver_upsert_batch(silver_table(spark, target)), checkpoint, available_now)
+    table = silver_table(spark, target, partition_by)
+    return _start(stream, silver_upsert_batch(table), checkpoint, available_now)
 
 
 def read_silver(spark: SparkSession, target: str) -> DataFrame:

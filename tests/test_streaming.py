@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from compare import assert_same_rows, spark_rows
 from frames import maintenance, readings, ts
 
@@ -57,12 +58,15 @@ def test_shift_totals_survive_a_restart_and_equal_the_batch_result(spark, scratc
     assert_same_rows(spark_rows(streaming.read_shift_totals(spark, work)), spark_rows(expected))
 
 
-def test_silver_upsert_equals_the_batch_silver_table(spark, scratch):
+@pytest.mark.parametrize("partition_by", [("date",), ("date", "hour")])
+def test_silver_upsert_equals_the_batch_silver_table(spark, scratch, partition_by):
     batches = _batches(spark)
     source, target, ckpt = f"{scratch}/src", f"{scratch}/silver", f"{scratch}/ckpt"
     for b in batches:
         _drop(b, source)
-    streaming.start_silver_upsert(spark, source, target, ckpt, max_files_per_trigger=1).awaitTermination()
+    streaming.start_silver_upsert(
+        spark, source, target, ckpt, max_files_per_trigger=1, partition_by=partition_by
+    ).awaitTermination()
     everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
     expected = quality.silver_readings(everything)
     actual = streaming.read_silver(spark, target)
