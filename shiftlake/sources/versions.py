@@ -12,8 +12,6 @@ only its first lookup reads the commit rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,9 +59,11 @@ class CommittedVersions:
     def publish(self, df: DataFrame, version: int) -> int:
         """Write ``df`` as ``version`` and commit it."""
         df.write.mode("overwrite").parquet(self.data_path(version))
-        record = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc))], "version int, committed_at timestamp"
+        # A one-row frame built by Spark itself: no rows travel from Python.
+        record = self.spark.sql(
+            "SELECT CAST(:version AS INT) AS version, current_timestamp() AS committed_at",
+            args={"version": version},
         )
-        record.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        record.write.mode("append").parquet(f"{self.root}/commits")
         self._latest = max(version, self.latest_version())
         return version
