@@ -64,3 +64,9 @@ def test_maintenance_summary_is_one_scan_of_four_columns(spark, data_dir):
 def test_table_wide_outlier_statistics_are_one_subquery(spark, data_dir):
     plan = jobs.flag_outliers(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("scalar-subquery#") == 1
+
+
+def test_roster_enrichment_broadcasts_the_roster(spark, data_dir):
+    plan = _plan(jobs.enrich_with_roster(spark, f"{data_dir}/sf0.001"))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
