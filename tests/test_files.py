@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
+import re
 
+import duckdb
 import pytest
 from frames import maintenance, readings, ts
 from pyspark.sql import functions as F
@@ -191,3 +194,64 @@ def test_date_partitions_prune_and_dynamic_overwrite_keeps_other_dates(spark, sc
     sinks.write_partitioned(fact.filter(F.col("date") == F.lit(dt.date(2026, 3, 4))), path, ["date"], dynamic=True)
     assert set(os.listdir(f"{path}/date=2026-03-02")) == before
     assert spark.read.parquet(path).count() == fact.count()
+
+
+# An independent statement of the rejection rules in plain Python (csv module and explicit
+# patterns), used as a brute-force check of the Spark quarantine on the landing table.
+_INT = re.compile(r"[+-]?\d+")
+_DOUBLE = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN")
+_TS = re.compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}")
+_DATE = re.compile(r"\d{4}-\d{2}-\d{2}")
+
+
+def _parses(value: str, kind: str) -> bool:
+    if value == "":
+        return True
+    try:
+        if kind == "int":
+            return bool(_INT.fullmatch(value)) and -(2**31) <= int(value) < 2**31
+        if kind == "double":
+            return bool(_DOUBLE.fullmatch(value))
+        if kind == "timestamp":
+            return bool(_TS.fullmatch(value)) and bool(dt.datetime.strptime(value, "%Y-%m-%d %H:%M:%S"))
+        if kind == "date":
+            return bool(_DATE.fullmatch(value)) and bool(dt.datetime.strptime(value, "%Y-%m-%d"))
+    except ValueError:
+        return False
+    if kind == "boolean":
+        return value.lower() in ("true", "false")
+    return True
+
+
+def test_quarantine_matches_a_plain_python_statement_of_the_rules(spark, data_dir):
+    tables_dir = f"{data_dir}/sf0.01"
+    rows = duckdb.sql(
+        f"SELECT feed, file_name, line_no, line FROM '{tables_dir}/landing_files.parquet'"
+    ).fetchall()
+    headers = {f: line for (_, f, n, line) in rows if n == 1}
+    expected = set()
+    for feed, file_name, line_no, line in rows:
+        if line_no == 1:
+            continue
+        schema, key = schemas.FEEDS[feed]
+        names = schema.fieldNames()
+        kinds = [field.dataType.simpleString() for field in schema.fields]
+        header = next(csv.reader([headers.get(file_name, "")]))
+        fields = next(csv.reader([line]))
+        bad = (
+            header != names
+            or len(fields) != len(names)
+            or not all(_parses(v, k) for v, k in zip(fields, kinds))
+            or any(fields[names.index(k)] == "" for k in key)
+        )
+        if bad:
+            expected.add((file_name, line_no))
+    lines = spark.read.parquet(f"{tables_dir}/landing_files.parquet")
+    got = set()
+    for feed in schemas.FEEDS:
+        classified = quarantine.classify_feed_lines(lines, feed)
+        got |= {
+            (r.file_name, r.line_no)
+            for r in classified.filter(F.col(quarantine.REJECT_REASON).isNotNull()).collect()
+        }
+    assert got == expected
