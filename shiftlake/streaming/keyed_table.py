@@ -18,7 +18,6 @@ batch are a small set (dates or buckets) and are the only values collected to th
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -47,11 +46,10 @@ def _version(columns: list[str], prefix: str = "") -> Column:
 
 @dataclass
 class MergeResult:
-    """Partition values a merge touched, and values of ``affected`` over changed rows."""
+    """Partition values a merge touched, and those it rewrote."""
 
     touched: list[tuple] = field(default_factory=list)
     rewritten: list[tuple] = field(default_factory=list)
-    affected: set = field(default_factory=set)
 
 
 class KeyedParquetTable:
@@ -85,33 +83,18 @@ class KeyedParquetTable:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
-    def merge(
-        self, batch: DataFrame, affected: Callable[[DataFrame], Column] | None = None
-    ) -> MergeResult:
-        """Merge ``batch`` (rows with a NULL key part are ignored).
-
-        ``affected`` maps a frame with the table's columns to one column; its distinct values
-        over the rows that changed (stored versions being replaced, and the new rows) are
-        returned, computed before anything is overwritten.
-        """
-        rows = latest_per_key(require_not_null(batch, self.keys), self.keys, self.order_by)
-        rows = rows.persist()
-        try:
-            return self._merge(rows, affected)
-        finally:
-            rows.unpersist()
-
-    def _merge(self, rows: DataFrame, affected) -> MergeResult:
+    def merge(self, batch: DataFrame) -> MergeResult:
+        """Merge ``batch`` (rows with a NULL key part are ignored)."""
         parts = self.partition_by
-        touched = [tuple(r) for r in rows.select(*parts).distinct().collect()]
-        result = MergeResult(touched=touched)
+        keyed = require_not_null(batch, self.keys)
+        # Partition values are a function of the key, so the raw batch names the same
+        # partitions as its deduplicated rows; listing them is a narrow aggregation.
+        touched = [tuple(r) for r in keyed.select(*parts).distinct().collect()]
+        rows = latest_per_key(keyed, self.keys, self.order_by)
         current = self.read()
         if current is None:
-            if affected is not None:
-                result.affected = {r[0] for r in rows.select(affected(rows)).distinct().collect()}
-            self._write(rows.select(*rows.columns), "append")
-            result.rewritten = touched
-            return result
+            self._write(rows, "append")
+            return MergeResult(touched=touched, rewritten=touched)
 
         columns = current.columns
         rows = rows.select(*columns)
@@ -130,12 +113,6 @@ class KeyedParquetTable:
             changed = compared.filter(F.col("__status") != "stale").select(*columns)
             updates = compared.filter(F.col("__status") == "update")
             rewrite = [tuple(r) for r in updates.select(*parts).distinct().collect()]
-            if affected is not None:
-                replaced = stored.join(updates.select(*self.keys), on=self.keys, how="left_semi")
-                values = changed.select(affected(changed).alias("v")).unionByName(
-                    replaced.select(affected(replaced).alias("v"))
-                )
-                result.affected = {r[0] for r in values.distinct().collect()}
             # New keys outside the rewritten partitions are appended first; the rewrite comes
             # last. Both are computed from the file listing taken before the merge, and the
             # rewrite is the only step that removes files, so nothing is ever recomputed from
@@ -149,7 +126,6 @@ class KeyedParquetTable:
                     kept.unionByName(changed.filter(in_rewrite)), self.keys, self.order_by
                 )
                 self._write(merged, "overwrite")
-            result.rewritten = rewrite
         finally:
             compared.unpersist()
-        return result
+        return MergeResult(touched=touched, rewritten=rewrite)
