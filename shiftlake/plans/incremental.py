@@ -50,17 +50,22 @@ def refresh_fact(
 ) -> str:
     """Rebuild and overwrite only the dates touched by readings received since ``since``.
 
-    The touched dates have at most one row per calendar day in the data's time span, a
-    bound that does not grow with the number of readings, so they are broadcast: the
-    semi-join that keeps the readings of those dates then needs no shuffle of the readings
-    (a busy date would otherwise land in one task), and when the readings are stored
-    partitioned by date the same join prunes whole partitions at scan time.
+    The touched dates have at most one value per calendar day in the data's span, a bound
+    that does not grow with the number of readings, so they are collected. The readings of
+    those dates are then selected by a ``timestamp`` range, which the Parquet scan pushes
+    down (whole row groups or date partitions outside it are skipped), plus an exact
+    membership test on the date. Nothing is rewritten when no reading arrived late.
     """
-    dates = F.broadcast(touched_dates(readings, since).withColumnRenamed("date", "__date"))
-    affected = (
-        readings.withColumn("__date", m.calendar_date("timestamp"))
-        .join(dates, on="__date", how="left_semi")
-        .drop("__date")
+    dates = sorted(r[0] for r in touched_dates(readings, since).collect())
+    if not dates:
+        return fact_path
+    start = dt.datetime(dates[0].year, dates[0].month, dates[0].day, tzinfo=dt.timezone.utc)
+    last = dates[-1]
+    end = dt.datetime(last.year, last.month, last.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+    affected = readings.filter(
+        (F.col("timestamp") >= _lit_ts(start))
+        & (F.col("timestamp") < _lit_ts(end))
+        & m.calendar_date("timestamp").isin(dates)
     )
     fact = clean_fact(affected, maintenance)
     return sinks.write_partitioned(fact, fact_path, ["date"], dynamic=True)
