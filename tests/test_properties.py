@@ -4,6 +4,7 @@ partitioning, the fact grain is unique, and quantity totals are conserved."""
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 from frames import maintenance, readings
 from hypothesis import HealthCheck, given, settings
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shiftlake import schemas
 from shiftlake.operators import facts, quality
+from shiftlake.streaming import jobs as streaming
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2026, 3, 2, tzinfo=UTC)
@@ -80,3 +82,44 @@ def test_fact_grain_is_unique_and_totals_are_conserved(spark, rows):
     produced = [r["produced_qty"] for r in rows if r["produced_qty"] is not None]
     total = fact.agg(F.sum("total_produced")).first()[0]
     assert total == (sum(produced) if produced else None)
+
+
+# Generated versions of a few made-up keys, split into batches; some batches are replayed.
+version_rows = st.lists(
+    st.fixed_dictionaries(
+        {
+            "minute": st.integers(0, 2 * 24 * 60 - 1).map(lambda m: m - m % 240),
+            "line_id": st.sampled_from(["Line-A", "Line-B"]),
+            "version": st.integers(0, 4),
+            "produced_qty": st.integers(0, 50),
+        }
+    ),
+    min_size=1,
+    max_size=25,
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=version_rows, cuts=st.lists(st.integers(0, 25), max_size=2), replay=st.booleans())
+def test_keyed_table_converges_to_latest_per_key_for_any_batching(spark, rows, cuts, replay):
+    df_rows = [
+        {
+            "reading_seq": i,
+            "timestamp": BASE + dt.timedelta(minutes=r["minute"]),
+            "line_id": r["line_id"],
+            "produced_qty": r["produced_qty"],
+            "received_at": BASE + dt.timedelta(days=r["version"]),
+        }
+        for i, r in enumerate(rows)
+    ]
+    bounds = sorted({0, len(df_rows), *[min(c, len(df_rows)) for c in cuts]})
+    batches = [df_rows[a:b] for a, b in zip(bounds, bounds[1:]) if b > a]
+    table = streaming.silver_table(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/silver")
+    for i, batch in enumerate(batches):
+        frame = quality.enrich_silver_readings(readings(spark, batch))
+        table.merge(frame)
+        if replay and i == 0:
+            table.merge(frame)
+    expected = quality.silver_readings(readings(spark, df_rows))
+    got = table.read().select(*expected.columns)
+    assert _sorted(got) == _sorted(expected)
