@@ -192,6 +192,23 @@ def latest_roster(roster: DataFrame) -> DataFrame:
     return latest_per_key(require_operator_id(roster), schemas.OPERATOR_KEY, schemas.OPERATOR_VERSION)
 
 
+def shift_fact_measures(
+    readings: DataFrame,
+    maintenance: DataFrame,
+    roster: DataFrame | None = None,
+    extra_measures: list | None = None,
+) -> DataFrame:
+    """The fact's rows before its final projection, with any ``extra_measures`` aggregated
+    per shift group alongside the fact's own (see :func:`build_shift_fact`)."""
+    if roster is not None:
+        readings = enrich_with_roster(readings, latest_roster(roster))
+    measures = _grouped(readings).agg(
+        *quantity_totals(), *zero_filled_means(), *oee_range(), *(extra_measures or [])
+    )
+    daily = maintenance_daily_rollup(require_event_id(maintenance))
+    return attach_maintenance(measures, daily).transform(with_shift_kpis)
+
+
 def build_shift_fact(
     readings: DataFrame, maintenance: DataFrame, roster: DataFrame | None = None
 ) -> DataFrame:
@@ -207,15 +224,7 @@ def build_shift_fact(
     the roster is unique per operator. When given it is reduced to one row per operator
     first, so readings are never multiplied.
     """
-    if roster is not None:
-        readings = enrich_with_roster(readings, latest_roster(roster))
-    measures = shift_measures(readings)
-    daily = maintenance_daily_rollup(require_event_id(maintenance))
-    return (
-        attach_maintenance(measures, daily)
-        .transform(with_shift_kpis)
-        .transform(fact_projection)
-    )
+    return fact_projection(shift_fact_measures(readings, maintenance, roster))
 
 
 def fact_preview(fact: DataFrame, n: int = 5) -> DataFrame:

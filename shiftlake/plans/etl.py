@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shiftlake import schemas
 from shiftlake.functions import metrics as m
-from shiftlake.operators.facts import build_shift_fact, latest_roster
+from shiftlake.operators.facts import fact_projection, latest_roster, shift_fact_measures
 from shiftlake.operators.quality import dedup_latest_readings, require_event_id
 from shiftlake.sources import sinks
 
@@ -46,37 +46,46 @@ def _key_incomplete() -> F.Column:
 def observed_fact(
     readings: DataFrame, maintenance: DataFrame
 ) -> tuple[DataFrame, dict[str, Observation]]:
-    """The cleaned shift fact, instrumented with observations of each stage."""
-    obs = {name: Observation(name) for name in ("loaded", "kept", "events", "fact")}
+    """The cleaned shift fact, instrumented with observations of each stage.
+
+    Counts of kept and fast-line readings travel as hidden per-group sums through the
+    fact's aggregation and are observed with the fact rows in the write's final stage,
+    where Spark applies each task's update once even if earlier stages rerun. The counts of
+    the raw scan and of the maintenance rows are observed where those rows are read.
+    """
+    obs = {name: Observation(name) for name in ("loaded", "events", "fact")}
     loaded = readings.observe(
         obs["loaded"],
         F.count(F.lit(1)).alias("readings_loaded"),
         F.count_if(_key_incomplete()).alias("readings_null_key"),
     )
-    kept = dedup_latest_readings(loaded).observe(
-        obs["kept"],
-        F.count(F.lit(1)).alias("readings_kept"),
-        F.count_if(m.is_high_performance()).alias("high_performance_rows"),
-    )
+    kept = dedup_latest_readings(loaded)
     events = require_event_id(maintenance).observe(
         obs["events"], F.count(F.lit(1)).alias("events_loaded")
     )
-    fact = build_shift_fact(kept, events).observe(
-        obs["fact"], F.count(F.lit(1)).alias("fact_rows")
+    extra = [
+        F.count(F.lit(1)).alias("__kept"),
+        F.count_if(m.is_high_performance()).alias("__fast"),
+    ]
+    wide = shift_fact_measures(kept, events, extra_measures=extra).observe(
+        obs["fact"],
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.sum("__kept").alias("readings_kept"),
+        F.sum("__fast").alias("high_performance_rows"),
     )
-    return fact, obs
+    return fact_projection(wide), obs
 
 
 def stage_counts(obs: dict[str, Observation]) -> dict[str, int]:
     """Counts of a finished run from its observations."""
-    loaded, kept = obs["loaded"].get, obs["kept"].get
+    loaded, fact = obs["loaded"].get, obs["fact"].get
     complete = loaded["readings_loaded"] - loaded["readings_null_key"]
     return {
         "readings_loaded": int(loaded["readings_loaded"]),
         "readings_null_key": int(loaded["readings_null_key"]),
-        "duplicates_removed": int(complete - kept["readings_kept"]),
-        "high_performance_rows": int(kept["high_performance_rows"]),
-        "fact_rows": int(obs["fact"].get["fact_rows"]),
+        "duplicates_removed": int(complete - (fact["readings_kept"] or 0)),
+        "high_performance_rows": int(fact["high_performance_rows"] or 0),
+        "fact_rows": int(fact["fact_rows"]),
         "events_loaded": int(obs["events"].get["events_loaded"]),
     }
 
