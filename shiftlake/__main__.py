@@ -26,6 +26,7 @@ def _jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it; returns the process exit code."""
     parser = argparse.ArgumentParser(prog="python -m shiftlake", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

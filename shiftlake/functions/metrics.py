@@ -61,6 +61,7 @@ def above(c: ColumnOrName, threshold: float) -> Column:
 def is_high_performance(
     performance: ColumnOrName = "performance", threshold: float = HIGH_PERFORMANCE_THRESHOLD
 ) -> Column:
+    """Fast-line flag: performance strictly above ``threshold`` (NaN counts, NULL does not)."""
     return above(performance, threshold)
 
 

@@ -20,22 +20,27 @@ QUANTILE_ACCURACY = 10000
 
 
 def total_cost() -> Column:
+    """Total cost, rounded half-up to cents."""
     return F.round(F.sum("cost_eur"), 2).alias("total_maintenance_cost_eur")
 
 
 def total_downtime() -> Column:
+    """Total downtime minutes."""
     return F.sum(F.col("downtime_min").cast("bigint")).alias("total_downtime_minutes")
 
 
 def count_event_ids() -> Column:
+    """Rows that carry an event_id (repeated ids count each time)."""
     return F.count("event_id").alias("total_maintenance_events")
 
 
 def count_unplanned() -> Column:
+    """Rows whose reason mentions 'unplanned' in any letter case."""
     return F.count_if(m.mentions_unplanned()).alias("unplanned_breakdowns")
 
 
 def mean_downtime(name: str = "avg_downtime_minutes") -> Column:
+    """Mean downtime, rounded half-up to 2 decimals."""
     return F.round(F.avg("downtime_min"), 2).alias(name)
 
 
@@ -50,6 +55,7 @@ def stddev_downtime() -> Column:
 
 
 def summary_columns() -> list[Column]:
+    """The seven summary statistics as aggregate expressions."""
     return [
         total_cost(),
         total_downtime(),

@@ -8,6 +8,7 @@ from shiftlake import schemas
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -25,14 +26,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def line_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Production readings, one row per reading version."""
     return read_table(spark, tables_dir, "line_readings")
 
 
 def maintenance_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintenance events, one row per exported version."""
     return read_table(spark, tables_dir, "maintenance_log")
 
 
 def operator_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operator roster records."""
     return read_table(spark, tables_dir, "operator_roster")
 
 

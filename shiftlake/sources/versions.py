@@ -32,6 +32,7 @@ class CommittedVersions:
         self._latest: int | None = None
 
     def data_path(self, version: int) -> str:
+        """Folder holding the rows of ``version``."""
         return f"{self.root}/data/version={version}"
 
     def latest_version(self) -> int:

@@ -70,6 +70,7 @@ def silver_table(
 
 
 def silver_upsert_batch(table: KeyedParquetTable):
+    """The micro-batch step of the silver upsert: clean, enrich and merge."""
     def process(batch: DataFrame, batch_id: int) -> None:
         table.merge(enrich_silver_readings(require_reading_key(batch)))
 
@@ -128,6 +129,7 @@ def shift_totals(readings: DataFrame) -> DataFrame:
 
 
 def shift_totals_batch(state: KeyedParquetTable, totals_path: str):
+    """The micro-batch step of the shift totals: merge, then recompute touched dates."""
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = (
             require_reading_key(batch)
@@ -171,6 +173,7 @@ def start_shift_totals(
 
 
 def read_shift_totals(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The current shift totals, columns in grain order."""
     return spark.read.parquet(f"{work_dir}/shift_totals").select(
         *schemas.SHIFT_GRAIN, *SHIFT_TOTAL_COLUMNS
     )
@@ -192,10 +195,12 @@ _EVENT_STATE_COLUMNS = [
 
 
 def event_bucket(n: int = EVENT_BUCKETS) -> F.Column:
+    """Hash bucket of an event id; an event never changes bucket."""
     return F.pmod(F.xxhash64("event_id"), F.lit(n)).cast("int")
 
 
 def maintenance_rollup_batch(state: KeyedParquetTable, rollup: CommittedVersions):
+    """The micro-batch step of the maintenance roll-up: merge, then republish."""
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = require_event_id(batch).select(*_EVENT_STATE_COLUMNS).withColumn("bucket", event_bucket())
         state.merge(rows)

@@ -70,6 +70,7 @@ class KeyedParquetTable:
         self.partition_by = partition_by
 
     def read(self) -> DataFrame | None:
+        """The stored rows, or None before the first merge."""
         try:
             return self.spark.read.parquet(self.path)
         except AnalysisException as err:
