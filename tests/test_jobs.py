@@ -111,3 +111,18 @@ def test_upsert_by_export_date_keeps_latest_versions_and_is_idempotent(spark, sc
     table.merge(log.filter(upsert.day_range("updated_at", dt.date(2026, 3, 2))))
     assert sorted((r.event_id, r.downtime_min) for r in table.current().collect()) == state
     assert table.current().columns == schemas.MAINTENANCE_LOG.fieldNames()
+
+
+def test_uncommitted_versions_stay_invisible(spark, scratch):
+    from shiftlake.sources.versions import CommittedVersions
+
+    table = CommittedVersions(spark, f"{scratch}/versions")
+    assert table.latest_version() == -1 and table.read() is None
+    table.publish(spark.range(3), 0)
+    # A writer that stopped after its data write but before its commit record.
+    spark.range(10).write.parquet(table.data_path(1))
+    reader = CommittedVersions(spark, f"{scratch}/versions")
+    assert reader.latest_version() == 0
+    assert reader.read().count() == 3
+    reader.publish(spark.range(5), 1)
+    assert CommittedVersions(spark, f"{scratch}/versions").read().count() == 5
