@@ -126,3 +126,12 @@ def test_uncommitted_versions_stay_invisible(spark, scratch):
     assert reader.read().count() == 3
     reader.publish(spark.range(5), 1)
     assert CommittedVersions(spark, f"{scratch}/versions").read().count() == 5
+
+
+def test_job_output_goes_under_the_sessions_checkpoint_folder(spark):
+    from shiftlake.session import checkpoint_root, run_folder
+
+    root = checkpoint_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    first, second = run_folder(spark, "job"), run_folder(spark, "job")
+    assert first.startswith(f"{root}/job-") and first != second
