@@ -16,8 +16,10 @@ from shiftlake.llm import (
     bpe,
     decontaminate,
     language,
+    pii,
     quality_classifier,
     quality_rules,
+    repeats,
     sharding,
     simhash,
 )
@@ -117,3 +119,26 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = quality_classifier.score_quality(table(spark, tables_dir, "documents"), labels.filter(~held_out))
     good = (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", good)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts and positions by kind."""
+    docs = table(spark, tables_dir, "documents")
+    spans = pii.find_personal_data(docs).withColumn("place", pii.listed())
+    named = F.concat_ws(":", "kind", "start", "end")
+    entry = F.struct("place", "start", "end", named.alias("named"))
+    found = spans.groupBy("doc_id").agg(
+        *[F.count(F.when(F.col("strict") & (F.col("kind") == k), 1)).alias(f"n_{k}") for k in pii.KINDS],
+        F.array_sort(F.collect_list(F.when(F.col("strict"), entry)))["named"].alias("strict_spans"),
+        F.array_sort(F.collect_list(entry))["named"].alias("all_spans"),
+    )
+    counts = [F.coalesce(f"n_{k}", F.lit(0)).cast("bigint").alias(f"n_{k}") for k in pii.KINDS]
+    return docs.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id", *counts, sha256_of(F.col("strict_spans")).alias("base_sha256"), F.concat_ws(",", "all_spans").alias("spans")
+    )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of each document without passages of 400 bytes that occur elsewhere."""
+    cut = repeats.remove_repeats(table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
