@@ -107,10 +107,13 @@ def repeated_positions(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     map_slices(keyed, "text", lambda batch: _stretches(batch, length), schema).write.parquet(f"{folder}/stretches")
     stretches = spark.read.parquet(f"{folder}/stretches")
 
-    first = F.min(F.struct("doc_id", "text_hash", "start", "count")).alias("first")
-    kinds = stretches.groupBy("cover", "whole").agg(F.count("*").alias("n"), first)
+    # Most representatives stand alone; only the stretches of the others are looked at again.
     shared = stretches.groupBy("cover").agg(F.count("*").alias("total")).filter("total > 1")
-    kinds.join(shared, "cover").write.parquet(f"{folder}/kinds")
+    stretches.join(shared, "cover").write.parquet(f"{folder}/shared")
+    stretches = spark.read.parquet(f"{folder}/shared")
+    first = F.min(F.struct("doc_id", "text_hash", "start", "count")).alias("first")
+    kinds = stretches.groupBy("cover", "whole").agg(F.count("*").alias("n"), F.max("total").alias("total"), first)
+    kinds.write.parquet(f"{folder}/kinds")
     kinds = spark.read.parquet(f"{folder}/kinds")
     repeated = stretches.join(kinds.filter("n > 1").select("cover", "whole"), ["cover", "whole"], "left_semi")
 
