@@ -21,16 +21,10 @@ from shiftlake.session import run_folder
 
 #: Width of the lowest ranges in bytes, as a power of two, and of each level over the one below.
 LEAF_BITS, LEVEL_BITS = 16, 4
-#: Bytes of records in one archive file, about.
-FILE_BYTES = 256 << 20
 
 
-def archive_records(pages: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """(file, offset, content): pages (page_id, url, html) as WARC records, laid out in files.
-
-    Pages are dealt to files by a hash of their id, and each file holds its records in the order
-    of the ids.
-    """
+def page_records(pages: DataFrame) -> DataFrame:
+    """(record_id, content): pages (page_id, url, html) as WARC records."""
     html, url = F.coalesce("html", F.lit("")), F.coalesce("url", F.lit(""))
     header = F.concat(
         F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"),
@@ -41,18 +35,29 @@ def archive_records(pages: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame
         F.octet_length(html).cast("string"),
         F.lit("\r\n\r\n"),
     )
-    records = pages.select("page_id", F.concat(header, html, F.lit("\r\n\r\n")).alias("record"))
-    total = pages.agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 200)).first()[0] or 0
-    files = F.lit(1 + total // file_bytes)
-    records = records.withColumn("file", F.pmod(F.xxhash64("page_id"), files).cast("int"))
-    before = Window.partitionBy("file").orderBy("page_id").rowsBetween(Window.unboundedPreceding, 0)
-    size = F.octet_length("record")
-    offset = F.sum(size).over(before) - size
-    return records.select("file", offset.alias("offset"), F.col("record").cast("binary").alias("content"))
+    record = F.concat(header, html, F.lit("\r\n\r\n")).cast("binary")
+    return pages.select(F.col("page_id").alias("record_id"), record.alias("content"))
+
+
+def lay_out(records: DataFrame, files: int) -> DataFrame:
+    """(file, offset, length, digest) of records (record_id, content) written to so many files.
+
+    A hash of the id deals a record to its file, where records stand in the order of their ids.
+    Digests are taken first, so that no content is moved.
+    """
+    content = F.coalesce("content", F.lit(b""))
+    held = records.select(
+        F.pmod(F.xxhash64("record_id"), F.lit(files)).cast("int").alias("file"),
+        "record_id",
+        F.octet_length(content).cast("bigint").alias("length"),
+        F.sha2(content, 256).alias("digest"),
+    )
+    upto = Window.partitionBy("file").orderBy("record_id", "digest").rowsBetween(Window.unboundedPreceding, 0)
+    return held.select("file", (F.sum("length").over(upto) - F.col("length")).alias("offset"), "length", "digest")
 
 
 def digests(records: DataFrame) -> DataFrame:
-    """(file, offset, length, digest) of records (file, offset, content)."""
+    """(file, offset, length, digest) of records read from archive files (file, offset, content)."""
     content = F.coalesce("content", F.lit(b""))
     return records.select(
         "file", "offset", F.octet_length(content).cast("bigint").alias("length"), F.sha2(content, 256).alias("digest")
@@ -84,14 +89,14 @@ def _different(mine: DataFrame, theirs: DataFrame, keys: list[str], value: str)
 def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """(file, offset, status, expected, found): records of ``replica`` that differ from ``original``.
 
-    Both have file, offset and content. ``status`` is damaged, missing or extra; ``expected`` and
+    Both have file, offset, length and digest, as ``digests`` and ``lay_out`` give them. ``status`` is damaged, missing or extra; ``expected`` and
     ``found`` are the digests.
     """
     spark = original.sparkSession
     folder = run_folder(spark, "fixity")
     leaves = []
     for name, records in (("original", original), ("replica", replica)):
-        digests(records).write.parquet(f"{folder}/{name}")
+        records.write.parquet(f"{folder}/{name}")
         leaves.append(spark.read.parquet(f"{folder}/{name}"))
     end = leaves[0].union(leaves[1]).agg(F.max("offset")).first()[0] or 0
     levels = 1 + max(0, -(-(int(end).bit_length() - LEAF_BITS) // LEVEL_BITS))
