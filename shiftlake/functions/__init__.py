@@ -1,47 +1 @@
-"""Column expressions shared by the operators (metrics, flags, calendar parts)."""
-
-from shiftlake.functions.metrics import (
-    HIGH_PERFORMANCE_THRESHOLD,
-    OEE_TOLERANCE,
-    above,
-    any_negative,
-    calendar_date,
-    calendar_parts,
-    efficiency_score,
-    ends_before_start,
-    is_high_performance,
-    is_oee_mismatch,
-    is_unplanned_breakdown,
-    mentions_unplanned,
-    nan_to_null,
-    non_negative,
-    oee_product,
-    oee_product_if_complete,
-    scrap_rate,
-    shift_of_hour,
-    valid_measures,
-    zero_if_null,
-)
-
-__all__ = [
-    "HIGH_PERFORMANCE_THRESHOLD",
-    "OEE_TOLERANCE",
-    "above",
-    "any_negative",
-    "calendar_date",
-    "calendar_parts",
-    "efficiency_score",
-    "ends_before_start",
-    "is_high_performance",
-    "is_oee_mismatch",
-    "is_unplanned_breakdown",
-    "mentions_unplanned",
-    "nan_to_null",
-    "non_negative",
-    "oee_product",
-    "oee_product_if_complete",
-    "scrap_rate",
-    "shift_of_hour",
-    "valid_measures",
-    "zero_if_null",
-]
+"""Column expressions shared by the operators."""

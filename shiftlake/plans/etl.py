@@ -8,6 +8,8 @@ gathered with ``Observation`` while the fact is written, not by extra passes ove
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -90,6 +92,24 @@ def stage_counts(obs: dict[str, Observation]) -> dict[str, int]:
     }
 
 
+@contextmanager
+def keep_empty_branches(spark: SparkSession) -> Iterator[None]:
+    """Run every part of a plan, also those that turn out empty.
+
+    Adaptive execution cuts a branch without rows out of the running plan, and with it the
+    branch's observation, whose count would then never arrive.
+    """
+    setting = "spark.sql.adaptive.optimizer.excludedRules"
+    before = spark.conf.get(setting, None)
+    rules = [before] if before else []
+    rules.append("org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation")
+    spark.conf.set(setting, ",".join(rules))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before) if before else spark.conf.unset(setting)
+
+
 def run_shift_fact_etl(
     readings: DataFrame,
     maintenance: DataFrame,
@@ -109,8 +129,9 @@ def run_shift_fact_etl(
     """
     out_dir = out_dir.rstrip("/")
     fact, obs = observed_fact(readings, maintenance)
-    parquet_path = sinks.write_parquet(fact, f"{out_dir}/fact_parquet")
     spark = readings.sparkSession
+    with keep_empty_branches(spark):
+        parquet_path = sinks.write_parquet(fact, f"{out_dir}/fact_parquet")
     published = spark.read.schema(schemas.FACT).parquet(parquet_path)
     csv_path = sinks.write_single_csv(published, f"{out_dir}/fact_csv")
     roster_path = None

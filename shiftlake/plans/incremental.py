@@ -67,7 +67,8 @@ def refresh_fact(
         & (F.col("timestamp") < _lit_ts(end))
         & m.calendar_date("timestamp").isin(dates)
     )
-    fact = clean_fact(affected, maintenance)
+    events = maintenance.filter((F.col("start_time") >= _lit_ts(start)) & (F.col("start_time") < _lit_ts(end)))
+    fact = clean_fact(affected, events)
     return sinks.write_partitioned(fact, fact_path, ["date"], dynamic=True)
 
 

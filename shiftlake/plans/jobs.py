@@ -231,18 +231,15 @@ def maintenance_overcount_check(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def _run_etl(spark: SparkSession, tables_dir: str, name: str) -> etl.EtlRun:
+def _run_etl(spark: SparkSession, tables_dir: str, name: str, roster: DataFrame | None = None) -> etl.EtlRun:
     return etl.run_shift_fact_etl(
-        _readings(spark, tables_dir),
-        _maintenance(spark, tables_dir),
-        run_folder(spark, name),
-        roster=_roster(spark, tables_dir),
+        _readings(spark, tables_dir), _maintenance(spark, tables_dir), run_folder(spark, name), roster=roster
     )
 
 
 def shift_fact_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the batch job and return the published Parquet fact."""
-    run = _run_etl(spark, tables_dir, "shift_fact_etl")
+    run = _run_etl(spark, tables_dir, "shift_fact_etl", _roster(spark, tables_dir))
     return spark.read.schema(schemas.FACT).parquet(run.parquet_path)
 
 
@@ -270,7 +267,7 @@ def fact_parquet_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the cleaned fact partitioned by date and return it read back."""
     path = f"{run_folder(spark, 'fact_parquet_by_date')}/fact"
     sinks.write_partitioned(cleaned_fact(spark, tables_dir), path, ["date"])
-    return spark.read.parquet(path).select(*schemas.FACT_COLUMNS)
+    return spark.read.schema(schemas.FACT).parquet(path)
 
 
 def incremental_fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,7 +276,7 @@ def incremental_fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     incremental.incremental_fact_refresh(
         _readings(spark, tables_dir), _maintenance(spark, tables_dir), path, INCREMENTAL_CUTOFF
     )
-    return spark.read.parquet(path).select(*schemas.FACT_COLUMNS)
+    return spark.read.schema(schemas.FACT).parquet(path)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -305,7 +302,8 @@ def maintenance_log_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge maintenance exports day by day into a current-state table; return it."""
     root = f"{run_folder(spark, 'maintenance_log_upsert')}/maintenance_current"
     table = upsert.upsert_by_export_date(spark, _maintenance(spark, tables_dir), root)
-    return table.current()
+    current = table.current()
+    return spark.createDataFrame([], schemas.MAINTENANCE_LOG) if current is None else current
 
 
 # ---------------------------------------------------------------------------------------------

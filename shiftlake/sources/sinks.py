@@ -1,7 +1,8 @@
 """Writers for published tables.
 
-All writers use Spark's committers (a rerun replaces the output atomically per job) and never
-move rows through the driver.
+All writers use Spark's committers and never move rows through the driver. A rerun removes the
+previous output before it writes, so a run that fails leaves none; publish to a new folder, or as
+a committed version (:mod:`shiftlake.sources.versions`), where readers must always find one.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ def write_single_csv(df: DataFrame, path: str) -> str:
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("escape", '"')
         .csv(path)
     )
     return path
@@ -50,17 +52,22 @@ def read_single_csv(spark: SparkSession, path: str, schema=schemas.FACT) -> Data
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("nullValue", "\u0001")  # Only a field without quotes is NULL; "" is empty text.
         .csv(path)
     )
 
 
-def _spread_within_partition(
+def spread_within_partition(
     df: DataFrame, partition_by: list[str], spread_by: list[str], files_per_partition: int
 ) -> DataFrame:
-    # Hash on the partition columns plus a small salt from finer columns: a partition value
-    # is written by at most ``files_per_partition`` tasks (so it gets few files), and a value
-    # holding a large share of the rows is still split over that many tasks. Unlike range
-    # partitioning, hashing needs no sampling pass over the input.
+    """Deal rows to tasks by their partition columns and a small salt from finer columns.
+
+    A partition value is written by at most ``files_per_partition`` tasks (so it gets few
+    files), and a value holding a large share of the rows is still split over that many tasks.
+    Unlike range partitioning, hashing needs no sampling pass over the input.
+    """
     if not spread_by or files_per_partition <= 1:
         return df.repartition(*partition_by)
     salt = F.pmod(F.xxhash64(*spread_by), F.lit(files_per_partition))
@@ -89,7 +96,7 @@ def write_partitioned(
         c for c in ("factory_id", "line_id") if c in df.columns
     ]
     writer = (
-        _spread_within_partition(df, partition_by, spread_by, files_per_partition)
+        spread_within_partition(df, partition_by, spread_by, files_per_partition)
         .write.mode("overwrite")
         .option("compression", compression)
         .partitionBy(*partition_by)

@@ -1,10 +1,9 @@
 """Tables published as whole versions, with a commit record per version.
 
-``<root>/data/version=<n>`` holds version ``n`` as Parquet and ``<root>/commits`` holds one
-row per committed version. A version's data is written first (replacing any leftover of an
-attempt that failed), and only then is its commit row appended, so a reader that takes the
-highest committed version never sees a version whose files are still being moved into
-place. Publishing the same version again rewrites it with the same rows.
+Each attempt to publish a version writes its rows to a folder of its own under ``<root>/data``,
+and only then appends a row to ``<root>/commits`` that names the version and the folder. A reader
+takes the last commit of the highest version, so it never sees files that are still being written,
+and an attempt that fails, also one to publish a committed version again, leaves what is there.
 
 A table has one writer at a time; the writer remembers the version it last committed, so
 only its first lookup reads the commit rows.
@@ -12,10 +11,14 @@ only its first lookup reads the commit rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_COMMIT = "version int, folder string, committed_at timestamp"
+
 
 def _missing(err: AnalysisException) -> bool:
     text = str(err)
@@ -31,15 +34,19 @@ class CommittedVersions:
         self.schema = schema
         self._latest: int | None = None
 
+    def _commits(self) -> DataFrame:
+        return self.spark.read.schema(_COMMIT).parquet(f"{self.root}/commits")
+
     def data_path(self, version: int) -> str:
-        """Folder holding the rows of ``version``."""
-        return f"{self.root}/data/version={version}"
+        """Folder holding the rows of the last commit of ``version``."""
+        last = self._commits().filter(F.col("version") == version).orderBy(F.desc("committed_at")).first()
+        return f"{self.root}/data/{last.folder}"
 
     def latest_version(self) -> int:
         """The highest committed version, or -1 when nothing is committed yet."""
         if self._latest is None:
             try:
-                row = self.spark.read.parquet(f"{self.root}/commits").agg(F.max("version")).first()
+                row = self._commits().agg(F.max("version")).first()
             except AnalysisException as err:
                 if not _missing(err):
                     raise
@@ -59,11 +66,12 @@ class CommittedVersions:
 
     def publish(self, df: DataFrame, version: int) -> int:
         """Write ``df`` as ``version`` and commit it."""
-        df.write.mode("overwrite").parquet(self.data_path(version))
+        folder = f"{version}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(f"{self.root}/data/{folder}")
         # A one-row frame built by Spark itself: no rows travel from Python.
         record = self.spark.sql(
-            "SELECT CAST(:version AS INT) AS version, current_timestamp() AS committed_at",
-            args={"version": version},
+            "SELECT CAST(:version AS INT) AS version, :folder AS folder, current_timestamp() AS committed_at",
+            args={"version": version, "folder": folder},
         )
         record.write.mode("append").parquet(f"{self.root}/commits")
         self._latest = max(version, self.latest_version())

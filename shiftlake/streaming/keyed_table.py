@@ -25,19 +25,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.operators.quality import latest_per_key, require_not_null
+from shiftlake.sources.sinks import spread_within_partition
+
+#: Files that one merge adds to a partition, at most.
+FILES_PER_PARTITION = 4
 
 
 def partition_filter(columns: list[str], values: list[tuple]) -> Column:
-    """Rows whose partition columns equal one of ``values`` (NULL-safe)."""
+    """Rows whose partition columns equal one of ``values`` (NULL-safe).
+
+    One membership test, however many values there are: a chain of comparisons would outgrow
+    the planner's stack after a few hundred dates.
+    """
     if not values:
         return F.lit(False)
-    cond = F.lit(False)
-    for value in values:
-        match = F.lit(True)
-        for c, v in zip(columns, value):
-            match = match & F.col(c).eqNullSafe(F.lit(v))
-        cond = cond | match
-    return cond
+    listed = [F.struct(*[F.lit(v).alias(c) for c, v in zip(columns, value)]) for value in values]
+    return F.struct(*columns).isin(listed)
 
 
 def _version(columns: list[str], prefix: str = "") -> Column:
@@ -79,7 +82,8 @@ class KeyedParquetTable:
             raise
 
     def _write(self, df: DataFrame, mode: str) -> None:
-        writer = df.write.mode(mode).partitionBy(*self.partition_by)
+        # A partition is written by a few tasks at most, whatever the number of reducers.
+        writer = spread_within_partition(df, self.partition_by, self.keys, FILES_PER_PARTITION).write.mode(mode).partitionBy(*self.partition_by)
         if mode == "overwrite":
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)

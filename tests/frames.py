@@ -1,6 +1,6 @@
 """Builders of small, made-up input frames with the stored tables' schemas.
 
-Every row here is invented for tests; columns not given are NULL.
+Columns not given are NULL, but for a few defaults that make a row valid.
 """
 
 from __future__ import annotations

@@ -9,23 +9,18 @@ from frames import maintenance, readings, ts
 from shiftlake.operators import quality
 
 
-def test_duplicate_key_is_reduced_to_one_row(spark):
+def test_one_reading_is_left_of_each_key(spark):
+    # A reading sent three times, one of another line at the same second, and a later one.
+    second = ts("2026-04-09 16:20:31")
     df = readings(
         spark,
         [
-            {"timestamp": ts("2026-03-02 08:00"), "produced_qty": 100},
-            {"timestamp": ts("2026-03-02 08:00"), "produced_qty": 100, "reading_seq": 1},
-            {"timestamp": ts("2026-03-02 09:00"), "produced_qty": 110},
+            *({"timestamp": second, "reading_seq": 40, "scrap_qty": 7} for _ in range(3)),
+            {"timestamp": second, "line_id": "Line-K", "scrap_qty": 8},
+            {"timestamp": ts("2026-04-09 16:20:32"), "scrap_qty": 9},
         ],
     )
-    out = quality.dedup_readings(df)
-    assert out.count() == 2
-    assert sorted(r.produced_qty for r in out.collect()) == [100, 110]
-
-
-def test_distinct_keys_are_all_kept(spark):
-    df = readings(spark, [{"timestamp": ts(f"2026-03-02 {h:02d}:00")} for h in (8, 9, 10)])
-    assert quality.dedup_readings(df).count() == 3
+    assert sorted(r.scrap_qty for r in quality.dedup_readings(df).collect()) == [7, 8, 9]
 
 
 def test_latest_version_wins_whatever_the_partitioning(spark):
@@ -74,25 +69,19 @@ def test_event_without_start_time_survives_the_id_filter(spark):
     assert [r.event_id for r in quality.require_event_id(df).collect()] == ["E1"]
 
 
-def test_oee_product_counts_missing_factor_as_zero_and_is_not_capped(spark):
-    df = readings(
-        spark,
-        [
-            {"availability": 0.9, "performance": 1.0, "quality": 0.95},
-            {"availability": 0.8, "performance": 0.9, "quality": 1.0},
-            {"availability": None, "performance": 1.0, "quality": 0.95},
-            {"availability": 1.0, "performance": 1.25, "quality": 1.0},
-        ],
-    )
+def test_oee_is_the_product_of_its_factors(spark):
+    # Halves and quarters multiply exactly; a missing factor counts as 0, and 1 is no upper bound.
+    factors = {(0.5, 0.5, 0.5): 0.125, (0.25, 2.0, 0.75): 0.375, (1.0, 1.5, 1.0): 1.5, (0.5, 0.5, None): 0.0}
+    df = readings(spark, [dict(zip(("availability", "performance", "quality"), f)) for f in factors])
     got = [r.oee_calculated for r in quality.standardize_oee(df).orderBy("reading_seq").collect()]
-    assert [round(v, 6) for v in got] == [0.855, 0.72, 0.0, 1.25]
+    assert got == list(factors.values())
 
 
-def test_fast_line_flag_is_strict_false_on_null_true_on_nan(spark):
-    perf = [1.0, 1.25, 1.1, 1.2, None, float("nan")]
-    df = readings(spark, [{"performance": p} for p in perf])
+def test_fast_line_flag_starts_just_above_the_limit(spark):
+    expected = {1.2: False, math.nextafter(1.2, 2): True, 0.0: False, 40.0: True, float("inf"): True}
+    df = readings(spark, [{"performance": p} for p in [*expected, None, float("nan")]])
     got = [r.is_high_performance for r in quality.flag_high_performance(df).orderBy("reading_seq").collect()]
-    assert got == [False, True, False, False, False, True]
+    assert got == [*expected.values(), False, True]
 
 
 def test_flags_on_empty_input_keep_their_columns(spark):

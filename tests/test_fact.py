@@ -9,26 +9,28 @@ from shiftlake import schemas
 from shiftlake.operators import facts, reports
 
 
-def _three_shift_rows(spark, day="2026-03-02"):
+# A press that runs in the morning and at night and a mill that runs in the afternoon.
+def _plant_day(spark):
+    press = {"line_id": "Press-1", "operator_id": "OP-31"}
     return readings(
         spark,
         [
-            {"timestamp": ts(f"{day} 08:00"), "line_id": "Line-A", "shift": "Shift-1", "produced_qty": 200,
-             "scrap_qty": 10, "defects_count": 2, "oee": 0.85, "temperature_c": 40.0, "operator_id": "OP-1"},
-            {"timestamp": ts(f"{day} 09:00"), "line_id": "Line-B", "shift": "Shift-1", "produced_qty": 150,
-             "scrap_qty": 15, "defects_count": 1, "oee": 0.75, "temperature_c": 41.0, "operator_id": "OP-2"},
-            {"timestamp": ts(f"{day} 15:00"), "line_id": "Line-A", "shift": "Shift-2", "produced_qty": 180,
-             "scrap_qty": 0, "defects_count": 0, "oee": 0.95, "temperature_c": 42.0, "operator_id": "OP-3"},
+            {**press, "timestamp": ts("2026-04-07 07:15"), "produced_qty": 64, "scrap_qty": 4, "oee": 0.6},
+            {**press, "timestamp": ts("2026-04-07 12:45"), "produced_qty": 36, "scrap_qty": 1, "oee": 0.8},
+            {**press, "timestamp": ts("2026-04-07 23:05"), "shift": "Shift-3", "produced_qty": 40, "scrap_qty": 10,
+             "oee": 0.5, "operator_id": "OP-32"},
+            {"timestamp": ts("2026-04-07 17:30"), "line_id": "Mill-7", "shift": "Shift-2", "produced_qty": 12,
+             "scrap_qty": 0, "oee": 0.9},
         ],
     )
 
 
-def _events(spark, day="2026-03-02"):
+def _press_repairs(spark):
     return maintenance(
         spark,
         [
-            {"event_id": "E1", "line_id": "Line-A", "start_time": ts(f"{day} 10:00"), "downtime_min": 60, "cost_eur": 500.0},
-            {"event_id": "E2", "line_id": "Line-B", "start_time": ts(f"{day} 11:00"), "downtime_min": 90, "cost_eur": 750.0},
+            {"event_id": "R-1", "line_id": "Press-1", "start_time": ts("2026-04-07 13:10"), "downtime_min": 45, "cost_eur": 120.5},
+            {"event_id": "R-2", "line_id": "Press-1", "start_time": ts("2026-04-07 22:40"), "downtime_min": 15, "cost_eur": 79.5},
         ],
     )
 
@@ -38,24 +40,23 @@ def _by_grain(df):
 
 
 def test_fact_grain_columns_and_hand_worked_values(spark):
-    fact = facts.build_shift_fact(_three_shift_rows(spark), _events(spark))
+    fact = facts.build_shift_fact(_plant_day(spark), _press_repairs(spark))
     assert fact.columns == schemas.FACT_COLUMNS
     assert [(f.name, f.dataType) for f in fact.schema] == [(f.name, f.dataType) for f in schemas.FACT]
     rows = _by_grain(fact)
-    assert len(rows) == 3
-    a1, b1, a2 = rows[("Line-A", "Shift-1")], rows[("Line-B", "Shift-1")], rows[("Line-A", "Shift-2")]
-    assert (a1.total_produced, a1.total_scrap, a1.scrap_rate) == (200, 10, 0.05)
-    assert a1.efficiency_score == pytest.approx(0.8075)
-    assert b1.scrap_rate == pytest.approx(0.10) and b1.efficiency_score == pytest.approx(0.675)
-    assert a2.scrap_rate == 0.0 and a2.efficiency_score == pytest.approx(0.95)
-    assert (a1.total_downtime_min, a1.maintenance_events, a1.total_maintenance_cost_eur) == (60, 1, 500.0)
-    assert (b1.total_downtime_min, b1.maintenance_events, b1.total_maintenance_cost_eur) == (90, 1, 750.0)
-    # Every shift of a line-day carries the whole day's maintenance.
-    assert (a2.total_downtime_min, a2.maintenance_events, a2.total_maintenance_cost_eur) == (60, 1, 500.0)
+    assert set(rows) == {("Press-1", "Shift-1"), ("Press-1", "Shift-3"), ("Mill-7", "Shift-2")}
+    morning, night, mill = rows["Press-1", "Shift-1"], rows["Press-1", "Shift-3"], rows["Mill-7", "Shift-2"]
+    assert (morning.total_produced, morning.total_scrap, morning.scrap_rate) == (100, 5, 0.05)
+    assert (night.total_produced, night.scrap_rate, mill.scrap_rate) == (40, 0.25, 0.0)
+    # Mean OEE times the share of good units.
+    assert [r.efficiency_score for r in (morning, night, mill)] == pytest.approx([0.7 * 0.95, 0.5 * 0.75, 0.9])
+    # Both shifts of the press carry its whole day's maintenance, the mill had none.
+    totals = [(r.total_downtime_min, r.maintenance_events, r.total_maintenance_cost_eur) for r in (morning, night, mill)]
+    assert totals == [(60, 2, 200.0), (60, 2, 200.0), (0, 0, 0.0)]
 
 
 def test_no_maintenance_gives_three_zeros(spark):
-    fact = facts.build_shift_fact(_three_shift_rows(spark), maintenance(spark, []))
+    fact = facts.build_shift_fact(_plant_day(spark), maintenance(spark, []))
     for r in fact.collect():
         assert (r.total_downtime_min, r.maintenance_events, r.total_maintenance_cost_eur) == (0, 0, 0.0)
 
@@ -161,16 +162,16 @@ def test_roster_changes_no_value_even_with_repeated_ids(spark):
     people = roster(
         spark,
         [
-            {"operator_id": "OP-1", "name": "A", "updated_at": ts("2026-01-01 00:00")},
-            {"operator_id": "OP-1", "name": "B", "updated_at": ts("2026-02-01 00:00")},
+            {"operator_id": "OP-32", "name": "A", "updated_at": ts("2026-01-01 00:00")},
+            {"operator_id": "OP-32", "name": "B", "updated_at": ts("2026-02-01 00:00")},
             {"operator_id": None, "name": "C"},
         ],
     )
-    plain = facts.build_shift_fact(_three_shift_rows(spark), _events(spark))
-    enriched = facts.build_shift_fact(_three_shift_rows(spark), _events(spark), people)
+    plain = facts.build_shift_fact(_plant_day(spark), _press_repairs(spark))
+    enriched = facts.build_shift_fact(_plant_day(spark), _press_repairs(spark), people)
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, enriched.collect()))
-    joined = facts.enrich_with_roster(_three_shift_rows(spark), people)
-    assert joined.count() == 4  # OP-1 matches two roster rows; unknown operators are kept
+    joined = facts.enrich_with_roster(_plant_day(spark), people)
+    assert joined.count() == 5  # OP-32 matches two roster rows; unknown operators are kept
 
 
 def test_shift_attribution_is_additive_across_shifts(spark):

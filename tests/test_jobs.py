@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from frames import maintenance, readings, roster, ts
 from pyspark.sql import functions as F
 
 from shiftlake import schemas
 from shiftlake.operators import facts, quality
-from shiftlake.plans import etl, incremental, upsert
+from shiftlake.plans import etl, incremental, jobs, upsert
+from shiftlake.sources import sinks
+from shiftlake.sources.versions import CommittedVersions
 
 UTC = dt.timezone.utc
 
@@ -114,13 +117,11 @@ def test_upsert_by_export_date_keeps_latest_versions_and_is_idempotent(spark, sc
 
 
 def test_uncommitted_versions_stay_invisible(spark, scratch):
-    from shiftlake.sources.versions import CommittedVersions
-
     table = CommittedVersions(spark, f"{scratch}/versions")
     assert table.latest_version() == -1 and table.read() is None
     table.publish(spark.range(3), 0)
     # A writer that stopped after its data write but before its commit record.
-    spark.range(10).write.parquet(table.data_path(1))
+    spark.range(10).write.parquet(f"{scratch}/versions/data/1-stopped")
     reader = CommittedVersions(spark, f"{scratch}/versions")
     assert reader.latest_version() == 0
     assert reader.read().count() == 3
@@ -135,3 +136,39 @@ def test_job_output_goes_under_the_sessions_checkpoint_folder(spark):
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     first, second = run_folder(spark, "job"), run_folder(spark, "job")
     assert first.startswith(f"{root}/job-") and first != second
+
+
+def test_failed_rewrite_of_a_version_leaves_it_readable(spark, scratch):
+    table = CommittedVersions(spark, f"{scratch}/versions")
+    table.publish(spark.range(3), 0)
+    with pytest.raises(Exception, match="stopped midway"):
+        table.publish(spark.range(9).withColumn("id", F.expr("id + int(raise_error('stopped midway'))")), 0)
+    assert CommittedVersions(spark, f"{scratch}/versions").read().count() == 3
+    table.publish(spark.range(4), 0)
+    assert CommittedVersions(spark, f"{scratch}/versions").read().count() == 4
+
+
+@pytest.mark.parametrize("events", [[], [{"event_id": None, "start_time": ts("2026-04-07 10:00")}]])
+@pytest.mark.parametrize("times", [[], ["2026-04-07 08:00", "2026-04-07 09:00"]])
+def test_etl_counts_stages_without_rows(spark, scratch, events, times):
+    run = etl.run_shift_fact_etl(readings(spark, [{"timestamp": ts(t)} for t in times]), maintenance(spark, events), scratch)
+    assert (run.counts["events_loaded"], run.counts["readings_loaded"]) == (0, len(times))
+    assert run.counts["fact_rows"] == spark.read.parquet(run.parquet_path).count() == min(1, len(times))
+
+
+def test_jobs_return_empty_tables_for_empty_input(spark, scratch):
+    for name, schema in (("line_readings", schemas.LINE_READINGS), ("maintenance_log", schemas.MAINTENANCE_LOG)):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.fact_parquet_by_date, jobs.incremental_fact_refresh):
+        out = job(spark, scratch)
+        assert (out.columns, out.count()) == (schemas.FACT_COLUMNS, 0)
+    out = jobs.maintenance_log_upsert(spark, scratch)
+    assert (out.columns, out.count()) == (schemas.MAINTENANCE_LOG.fieldNames(), 0)
+
+
+def test_csv_export_keeps_empty_text_quotes_and_line_breaks(spark, scratch):
+    shifts = ["", None, 'the "late" one', "two\nlines", "back\\slash, comma"]
+    day = readings(spark, [{"timestamp": ts("2026-04-07 08:00"), "shift": s} for s in shifts])
+    fact = facts.build_shift_fact(day, maintenance(spark, []))
+    back = sinks.read_single_csv(spark, sinks.write_single_csv(fact, f"{scratch}/csv"))
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, fact.collect()), key=repr)

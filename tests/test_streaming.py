@@ -7,10 +7,12 @@ import os
 import pytest
 from compare import assert_same_rows, spark_rows
 from frames import maintenance, readings, ts
+from pyspark.sql import functions as F
 
 from shiftlake import schemas
 from shiftlake.operators import facts, quality
 from shiftlake.streaming import jobs as streaming
+from shiftlake.streaming.keyed_table import FILES_PER_PARTITION, KeyedParquetTable
 
 
 def _batches(spark):
@@ -136,3 +138,16 @@ def test_production_files_are_ingested_once_across_restarts(spark, scratch):
     rows = spark.read.parquet(out).collect()
     assert sorted(r.source_file for r in rows) == ["p1.csv", "p2.csv", "p2.csv"]
     assert [r.planned_qty for r in rows if r.source_file == "p2.csv"] == [None, None]
+
+
+@pytest.mark.parametrize("parts", [["date"], ["date", "hour"]])
+def test_keyed_table_merges_over_a_thousand_dates_into_few_files(spark, scratch, parts):
+    path = f"{scratch}/state"
+    table = KeyedParquetTable(spark, path, ["id"], ["version"], parts)
+    rows = spark.range(2400).select("id", F.expr("date_add(date'2023-01-01', int(id % 1200))").alias("date"))
+    rows = rows.withColumns({"hour": F.expr("int(id % 2)"), "version": F.lit(1)}).repartition(16)
+    table.merge(rows)
+    table.merge(rows.withColumn("version", F.lit(2)))
+    assert [tuple(r) for r in table.read().groupBy("version").count().collect()] == [(2, 2400)]
+    files = table.read().groupBy("date").agg(F.countDistinct("_metadata.file_path").alias("n")).agg(F.max("n")).first()[0]
+    assert files <= FILES_PER_PARTITION
