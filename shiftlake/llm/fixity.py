@@ -102,7 +102,7 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     levels = 1 + max(0, -(-(int(end).bit_length() - LEAF_BITS) // LEVEL_BITS))
     trees = []
     for name, held in zip(("original", "replica"), leaves):
-        hash_tree(held, levels).write.partitionBy("level").parquet(f"{folder}/{name}-tree")
+        hash_tree(held, levels).write.parquet(f"{folder}/{name}-tree")
         trees.append(spark.read.parquet(f"{folder}/{name}-tree"))
     branch = None
     for level in reversed(range(levels)):

@@ -95,7 +95,7 @@ class LanguageField:
         """Language and score of each text, ``und`` where it has no letter."""
         words, chance = self.label_words(texts)
         rows, n = words.rows, len(texts.bounds) - 1
-        mean = np.stack([np.bincount(rows, c, minlength=n) for c in chance.T], axis=1)
+        mean = np.stack([np.bincount(rows, c, minlength=n) for c in chance.T], axis=1).astype(float)
         mean /= np.maximum(words.counts, 1)[:, None]
         best = mean.argmax(axis=1)
         spelled = np.diff(np.append(0, np.cumsum(_LETTERS[texts.data]))[texts.bounds]) > 0
