@@ -75,8 +75,8 @@ def _stretches(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
 
 def _stretch_schema(batch: pa.RecordBatch) -> pa.Schema:
-    numbers = [(name, pa.int64()) for name in ("text_hash", "start", "count", "cover", "whole")]
-    return pa.schema([batch.schema.field("doc_id"), *numbers])
+    numbers = [(name, pa.int64()) for name in ("start", "count", "cover", "whole")]
+    return pa.schema([batch.schema.field("doc_id"), batch.schema.field("text_hash"), *numbers])
 
 
 def _positions(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
@@ -97,12 +97,15 @@ def _positions(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
 def repeated_positions(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, text_hash, start, count): ``count`` positions from byte ``start`` on whose string of
-    ``length`` bytes also starts elsewhere in ``docs`` (doc_id, text)."""
+    ``length`` bytes also starts elsewhere in ``docs`` (doc_id, text).
+
+    ``text_hash`` is Spark's 32-bit hash of the text; it tells rows that share an id apart.
+    """
     spark = docs.sparkSession
     folder = run_folder(spark, "repeats")
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").filter(F.octet_length("text") >= length)
+    keyed = docs.select("doc_id", F.hash("text").alias("text_hash"), "text").filter(F.octet_length("text") >= length)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    row = f"doc_id {id_type}, text_hash bigint, start bigint"
+    row = f"doc_id {id_type}, text_hash int, start bigint"
     schema = f"{row}, count bigint, cover bigint, whole bigint"
     map_slices(keyed, "text", lambda batch: _stretches(batch, length), schema).write.parquet(f"{folder}/stretches")
     stretches = spark.read.parquet(f"{folder}/stretches")
@@ -158,7 +161,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     found = repeated_positions(docs, length)
     found = found.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "count")).alias("found"))
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
+    keyed = docs.select("doc_id", F.hash("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     return map_slices(
