@@ -28,6 +28,9 @@ DIMENSIONS = 4
 EPOCHS = 6
 BATCH = 16
 RATE = 60.0
+#: Training documents whose features are counted together; all features of a text take many
+#: times its size.
+PART_ROWS = 64
 
 
 def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -63,18 +66,23 @@ class Classifier:
         return np.where(count > 0, score, self.prior)
 
 
+def _shares(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    # The different features of each text in turn, their shares of it, and their number.
+    words, n = Words.of(texts, NON_SPACE).spaced(), len(texts.bounds) - 1
+    parts = [(words.rows[word] << subwords.BITS) | found for found, word in _features(words)]
+    pairs, count = np.unique(np.concatenate(parts), return_counts=True)
+    rows, found = pairs >> subwords.BITS, pairs & ((1 << subwords.BITS) - 1)
+    size = np.bincount(rows, count, minlength=n)
+    return found.astype(np.int32), (count / size[rows]).astype(np.float32), np.bincount(rows, minlength=n)
+
+
 def train(texts: Texts, good: np.ndarray, seed: int = 11) -> Classifier:
     """Fit vectors and output layer to texts and their labels."""
     rng = np.random.default_rng(seed)
     n = len(good)
-    words = Words.of(texts, NON_SPACE).spaced()
-    found, word = map(np.concatenate, zip(*_features(words)))
-    rows = words.rows[word]
-    size = np.maximum(np.bincount(rows, minlength=n), 1)
-    pairs, count = np.unique(rows << subwords.BITS | found, return_counts=True)
-    rows, found = pairs >> subwords.BITS, pairs & ((1 << subwords.BITS) - 1)
-    share = count / size[rows]
-    bounds = np.searchsorted(rows, np.arange(n + 1))
+    counted = [_shares(texts.part(row, min(row + PART_ROWS, n))) for row in range(0, n, PART_ROWS)]
+    found, share, sizes = map(np.concatenate, zip(*counted))
+    bounds = np.append(0, np.cumsum(sizes))
     vectors = rng.normal(0, 0.1, (DIMENSIONS, 1 << subwords.BITS))
     layer, bias = rng.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)
     target = np.column_stack([~good, good])

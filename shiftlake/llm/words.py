@@ -57,6 +57,11 @@ class Texts:
         held = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
         return cls(held[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    def part(self, first: int, end: int) -> Texts:
+        """The texts of rows ``first`` to ``end``."""
+        bounds = self.bounds[first : end + 1]
+        return Texts(self.data[bounds[0] : bounds[-1]], bounds - bounds[0])
+
 
 @dataclass
 class Words:
