@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 _COMMIT = "version int, folder string, committed_at timestamp"
@@ -59,10 +59,18 @@ class CommittedVersions:
         version = self.latest_version() if version is None else version
         if version < 0:
             return None
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(self.data_path(version))
+        return self._reader().parquet(self.data_path(version))
+
+    def read_from(self, first: int) -> DataFrame | None:
+        """Rows of version ``first`` and all later ones together, None when there are none."""
+        if self.latest_version() < first:
+            return None
+        folder = F.max_by("folder", "committed_at").alias("folder")
+        commits = self._commits().filter(F.col("version") >= first).groupBy("version").agg(folder)
+        return self._reader().parquet(*[f"{self.root}/data/{row.folder}" for row in commits.collect()])
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
 
     def publish(self, df: DataFrame, version: int) -> int:
         """Write ``df`` as ``version`` and commit it."""

@@ -172,3 +172,20 @@ def test_csv_export_keeps_empty_text_quotes_and_line_breaks(spark, scratch):
     fact = facts.build_shift_fact(day, maintenance(spark, []))
     back = sinks.read_single_csv(spark, sinks.write_single_csv(fact, f"{scratch}/csv"))
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, fact.collect()), key=repr)
+
+
+def test_merging_a_batch_writes_only_its_own_rows(spark, scratch):
+    def batch(first, last, version):
+        return spark.range(first, last).select("id", F.lit(version).alias("version"))
+
+    table = upsert.VersionedTable(spark, f"{scratch}/current", ["id"], ["version"])
+    table.merge(batch(0, 500, 1))
+    table.merge(batch(498, 502, 2))
+    assert table.batches.read().count() == 4
+    table.compact()
+    table.merge(batch(0, 1, 3))
+    reopened = upsert.VersionedTable(spark, f"{scratch}/current", ["id"], ["version"])
+    counts = {r.version: r["count"] for r in reopened.current().groupBy("version").count().collect()}
+    assert counts == {1: 497, 2: 4, 3: 1}
+    # Reads after a compaction leave the older batches alone.
+    assert not any("/batches/data/0-" in f or "/batches/data/1-" in f for f in reopened.current().inputFiles())
