@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from frames import maintenance, readings, roster, ts
 
-from shiftlake.operators import reports
+from shiftlake.operators import quality, reports
 
 
 def test_mean_time_between_unplanned_breakdowns_uses_latest_exports(spark):
@@ -80,3 +80,48 @@ def test_operator_performance_and_state_profile(spark):
     assert (perf["OP-9"].team, perf["OP-9"].scrap_rate) == (None, 0.0)
     shares = {r.machine_state: r.share_of_day for r in reports.machine_state_profile(df).collect()}
     assert shares == {"Running": 0.5, "Idle": 0.25, None: 0.25}
+
+
+def test_reading_quality_report_counts_each_fault_per_line_day(spark):
+    morning = {"timestamp": ts("2026-05-11 06:20"), "availability": 0.5, "performance": 0.5, "quality": 1.0, "oee": 0.25}
+    rows = [
+        morning,
+        {**morning, "scrap_qty": -4},  # A second row of the same key.
+        {"timestamp": ts("2026-05-11 07:40"), "availability": 1.0, "performance": 1.6, "quality": 1.0, "oee": 0.9},
+        {"timestamp": ts("2026-05-12 00:00"), "availability": 0.7, "performance": 0.7, "quality": 0.7, "oee": None},
+        {**morning, "timestamp": None},
+    ]
+    found = reports.reading_quality_report(readings(spark, rows)).orderBy("date").collect()
+    counts = ["rows", "duplicate_rows", "high_performance_rows", "oee_mismatch_rows", "negative_qty_rows", "null_oee_rows"]
+    assert [(str(r.date), *[r[c] for c in counts]) for r in found] == [
+        ("2026-05-11", 3, 1, 1, 1, 1, 0),
+        ("2026-05-12", 1, 0, 0, 0, 0, 1),
+    ]
+
+
+def test_maintenance_quality_report_counts_each_fault_per_line(spark):
+    rows = [
+        {"event_id": "M-7", "start_time": ts("2026-05-11 10:00"), "end_time": ts("2026-05-11 09:00"), "downtime_min": -6},
+        {"event_id": "M-7", "downtime_min": 12, "cost_eur": 80.5},
+        {"event_id": None, "downtime_min": None, "cost_eur": -1.5},
+        {"event_id": None, "downtime_min": 0, "cost_eur": 0.0},
+        {"event_id": "M-8", "line_id": "Line-B", "downtime_min": 9, "cost_eur": 3.0},
+    ]
+    found = reports.maintenance_quality_report(maintenance(spark, rows)).orderBy("line_id").collect()
+    counts = [
+        "rows", "null_event_id_rows", "repeated_id_rows", "invalid_interval_rows",
+        "negative_downtime_rows", "null_downtime_rows", "negative_cost_rows", "null_cost_rows",
+    ]
+    assert [tuple(r[c] for c in counts) for r in found] == [(4, 2, 1, 1, 1, 1, 1, 1), (1, 0, 0, 0, 0, 0, 0, 0)]
+
+
+def test_readings_without_roster_lists_unknown_operators_once(spark):
+    seen = readings(spark, [{"operator_id": o} for o in ("OP-3", "OP-4", "OP-4", None, "op-3")])
+    listed = roster(spark, [{"operator_id": "OP-3"}, {"operator_id": "OP-3"}, {"operator_id": None}])
+    found = reports.readings_without_roster(seen, listed).collect()
+    assert sorted((r.operator_id, r.readings) for r in found) == [("OP-4", 2), ("op-3", 1)]
+
+
+def test_require_operator_id_keeps_every_row_with_an_id(spark):
+    kept = quality.require_operator_id(roster(spark, [{"operator_id": o} for o in ("", None, "OP-5", "OP-5")]))
+    assert sorted(r.operator_id for r in kept.collect()) == ["", "OP-5", "OP-5"]
