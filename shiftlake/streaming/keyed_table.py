@@ -11,6 +11,10 @@ readings, a hash bucket of the id for events), so a key never changes partition.
 4. appends rows whose keys are new, and
 5. rewrites, with dynamic partition overwrite, only the partitions that hold a real update.
 
+Spark removes a partition's old files before the new ones are in place, so a stop in between
+would lose stored rows. The merged partitions are therefore saved beside the table first, and a
+merge begins by finishing a saved rewrite that was cut short.
+
 Replaying a batch after a failure is harmless: its rows are then found with an equal version
 and dropped, so the table converges to the same content. Partition values touched by one
 batch are a small set (dates or buckets) and are the only values collected to the driver.
@@ -26,6 +30,7 @@ from pyspark.sql import functions as F
 
 from shiftlake.operators.quality import latest_per_key, require_not_null
 from shiftlake.sources.sinks import spread_within_partition
+from shiftlake.sources.versions import CommittedVersions
 
 #: Files that one merge adds to a partition, at most.
 FILES_PER_PARTITION = 4
@@ -71,6 +76,8 @@ class KeyedParquetTable:
         self.keys = keys
         self.order_by = order_by
         self.partition_by = partition_by
+        # Even versions are saved rewrites; the odd version after one marks it as finished.
+        self.rewrites = CommittedVersions(spark, f"{self.path}_rewrites")
 
     def read(self) -> DataFrame | None:
         """The stored rows, or None before the first merge."""
@@ -88,8 +95,19 @@ class KeyedParquetTable:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
+    def _save_rewrite(self, merged: DataFrame) -> None:
+        self.rewrites.publish(merged, self.rewrites.latest_version() + 1)
+
+    def _finish_rewrite(self) -> None:
+        # Put a saved rewrite in place, unless the last one is already finished.
+        version = self.rewrites.latest_version()
+        if version % 2 == 0:
+            self._write(self.rewrites.read(version), "overwrite")
+            self.rewrites.publish(self.spark.range(0), version + 1)
+
     def merge(self, batch: DataFrame) -> MergeResult:
         """Merge ``batch`` (rows with a NULL key part are ignored)."""
+        self._finish_rewrite()
         parts = self.partition_by
         keyed = require_not_null(batch, self.keys)
         # Partition values are a function of the key, so the raw batch names the same
@@ -130,7 +148,8 @@ class KeyedParquetTable:
                 merged = latest_per_key(
                     kept.unionByName(changed.filter(in_rewrite)), self.keys, self.order_by
                 )
-                self._write(merged, "overwrite")
+                self._save_rewrite(merged)
+                self._finish_rewrite()
         finally:
             compared.unpersist()
         return MergeResult(touched=touched, rewritten=rewrite)

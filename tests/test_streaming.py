@@ -151,3 +151,32 @@ def test_keyed_table_merges_over_a_thousand_dates_into_few_files(spark, scratch,
     assert [tuple(r) for r in table.read().groupBy("version").count().collect()] == [(2, 2400)]
     files = table.read().groupBy("date").agg(F.countDistinct("_metadata.file_path").alias("n")).agg(F.max("n")).first()[0]
     assert files <= FILES_PER_PARTITION
+
+
+def test_a_rewrite_cut_short_is_finished_before_the_next_merge(spark, scratch, monkeypatch):
+    def rows(values):
+        return spark.createDataFrame(values, "id int, date string, version int")
+
+    def table():
+        return KeyedParquetTable(spark, f"{scratch}/state", ["id"], ["version"], ["date"])
+
+    table().merge(rows([(1, "a", 1), (2, "a", 1), (3, "b", 1)]))
+    write = KeyedParquetTable._write
+
+    def stop_after_removal(self, df, mode):
+        if mode == "overwrite":
+            # What a stop can leave: the old partition is gone and the new one is not there.
+            write(self, df.limit(1), mode)
+            raise RuntimeError("stopped")
+        write(self, df, mode)
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(KeyedParquetTable, "_write", stop_after_removal)
+        table().merge(rows([(1, "a", 2)]))
+    assert table().read().count() == 2
+
+    # The restarted job replays the batch, then goes on.
+    restarted = table()
+    restarted.merge(rows([(1, "a", 2)]))
+    restarted.merge(rows([(3, "b", 5)]))
+    assert sorted(tuple(r) for r in table().read().select("id", "version").collect()) == [(1, 2), (2, 1), (3, 5)]
