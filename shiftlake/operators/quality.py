@@ -160,11 +160,25 @@ def _outlier_expr(value: Column, mean: Column, stddev: Column, z: float) -> Colu
     )
 
 
+def _sensor_statistics(columns: list[str]) -> list[Column]:
+    stats = []
+    for c in columns:
+        clean = m.nan_to_null(c)
+        stats += [F.avg(clean).alias(f"__mean_{c}"), F.stddev_samp(clean).alias(f"__sd_{c}")]
+    return stats
+
+
+def outlier_statistics(readings: DataFrame, by: list[str], columns: list[str] | None = None) -> DataFrame:
+    """Mean and sample deviation of ``columns`` for each group, as :func:`flag_outliers` takes them."""
+    return readings.groupBy(*by).agg(*_sensor_statistics(columns or schemas.SENSOR_COLUMNS))
+
+
 def flag_outliers(
     readings: DataFrame,
     columns: list[str] | None = None,
     z: float = OUTLIER_Z,
     by: list[str] | None = None,
+    statistics: DataFrame | None = None,
 ) -> DataFrame:
     """Add is_outlier: any of ``columns`` more than ``z`` sample deviations from its mean.
 
@@ -173,17 +187,13 @@ def flag_outliers(
     single-partition window). With ``by`` they are computed per group by a partial
     aggregate and joined back on the group columns with NULL-safe equality; the statistics
     side has one row per group, so adaptive execution broadcasts it when it is small and
-    splits skewed partitions otherwise.
+    splits skewed partitions otherwise. Pass ``statistics`` (:func:`outlier_statistics`, saved and
+    read back) to let Spark know that size before it shuffles any reading.
     """
     columns = columns or schemas.SENSOR_COLUMNS
-    stats = []
-    for c in columns:
-        clean = m.nan_to_null(c)
-        stats += [F.avg(clean).alias(f"__mean_{c}"), F.stddev_samp(clean).alias(f"__sd_{c}")]
-
     if not by:
         names = [f"__{kind}_{c}" for c in columns for kind in ("mean", "sd")]
-        scalar = readings.agg(*stats).select(F.struct(*names)).scalar()
+        scalar = readings.agg(*_sensor_statistics(columns)).select(F.struct(*names)).scalar()
         # Bind the subquery's struct to one column first, so the plan evaluates it once
         # instead of once per statistic referenced.
         with_stats = readings.withColumn("__stats", scalar)
@@ -197,7 +207,7 @@ def flag_outliers(
             "__stats"
         )
 
-    group_stats = readings.groupBy(*by).agg(*stats)
+    group_stats = outlier_statistics(readings, by, columns) if statistics is None else statistics
     renamed = group_stats.select(
         *[F.col(c).alias(f"__by_{c}") for c in by],
         *[F.col(n) for n in group_stats.columns if n.startswith("__")],

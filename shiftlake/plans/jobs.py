@@ -146,7 +146,9 @@ def flag_outliers_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = _readings(spark, tables_dir).select(
         "reading_seq", *schemas.LINE, *schemas.SENSOR_COLUMNS
     )
-    return quality.flag_outliers(readings, by=schemas.LINE)
+    path = f"{run_folder(spark, 'flag_outliers_by_line')}/statistics"
+    quality.outlier_statistics(readings, schemas.LINE).write.parquet(path)
+    return quality.flag_outliers(readings, by=schemas.LINE, statistics=spark.read.parquet(path))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -52,11 +52,27 @@ def _as_strings(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
 
 
-def classify_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
+def check_headers(lines: DataFrame, feed: str) -> DataFrame:
+    """(file_name, header_ok): whether each file's first line names the feed's columns in order."""
+    schema = schemas.FEEDS[feed][0]
+    text_schema = _with_corrupt(_as_strings(schema)).simpleString()
+    headers = lines.filter((F.col("feed") == F.lit(feed)) & (F.col("line_no") == 1)).select(
+        "file_name", F.from_csv("line", text_schema, _parse_options()).alias("__h")
+    )
+    header_ok = F.col(f"__h.{CORRUPT}").isNull() & reduce(
+        lambda a, b: a & b,
+        [F.coalesce(F.col(f"__h.{n}") == F.lit(n), F.lit(False)) for n in schema.fieldNames()],
+    )
+    return headers.select("file_name", header_ok.alias("header_ok"))
+
+
+def classify_feed_lines(lines: DataFrame, feed: str, headers: DataFrame | None = None) -> DataFrame:
     """Classify the data lines of one feed.
 
     Returns one row per data line with ``feed, file_name, line_no, line, reject_reason`` (NULL
-    for a valid line) followed by the feed's typed columns (NULL on rejected lines).
+    for a valid line) followed by the feed's typed columns (NULL on rejected lines). Pass
+    ``headers`` (:func:`check_headers`, saved and read back) to let Spark know how small they are
+    before it shuffles any line.
     """
     schema, key = schemas.FEEDS[feed]
     names = schema.fieldNames()
@@ -65,14 +81,8 @@ def classify_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
     typed_schema = _with_corrupt(schema).simpleString()
 
     feed_lines = lines.filter(F.col("feed") == F.lit(feed))
-    headers = feed_lines.filter(F.col("line_no") == 1).select(
-        "file_name", F.from_csv("line", text_schema, opts).alias("__h")
-    )
-    header_ok = F.col(f"__h.{CORRUPT}").isNull() & reduce(
-        lambda a, b: a & b,
-        [F.coalesce(F.col(f"__h.{n}") == F.lit(n), F.lit(False)) for n in names],
-    )
-    headers = headers.select("file_name", header_ok.alias("__header_ok"))
+    headers = check_headers(lines, feed) if headers is None else headers
+    headers = headers.select("file_name", F.col("header_ok").alias("__header_ok"))
 
     data = (
         feed_lines.filter(F.col("line_no") > 1)
@@ -114,8 +124,10 @@ def write_quarantine(lines: DataFrame, out_dir: str) -> dict[str, str]:
     paths = {}
     for feed in schemas.FEEDS:
         path = f"{out_dir.rstrip('/')}/{feed}"
+        headers = f"{out_dir.rstrip('/')}/headers/{feed}"
+        check_headers(lines, feed).write.mode("overwrite").parquet(headers)
         (
-            classify_feed_lines(lines, feed)
+            classify_feed_lines(lines, feed, lines.sparkSession.read.parquet(headers))
             .withColumn("status", F.when(F.col(REJECT_REASON).isNull(), "valid").otherwise("rejected"))
             .write.mode("overwrite")
             .partitionBy("status")

@@ -70,3 +70,9 @@ def test_roster_enrichment_broadcasts_the_roster(spark, data_dir):
     plan = _plan(jobs.enrich_with_roster(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_line_statistics_are_broadcast_without_shuffling_readings(spark, data_dir):
+    plan = _plan(jobs.flag_outliers_by_line(spark, f"{data_dir}/sf0.001"))
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan
