@@ -130,6 +130,28 @@ def test_strict_spans_and_redaction(documents):
     assert clean == ODD + ["me [email][email]", "at [ip].[ip] or 300.1.1.1", "[card], 4111111111111112", "[phone]."]
 
 
+def test_loose_forms_are_found_and_dates_prices_and_ids_are_not(documents):
+    # Made-up addresses and numbers; most are in forms that no strict pattern finds.
+    loose = {
+        "write to jo.doe (at) sample-host (dot) org today": ("email", "jo.doe (at) sample-host (dot) org"),
+        "write to ann[at]sample[dot]net.": ("email", "ann[at]sample[dot]net"),
+        "or bob at sample dot com, please": ("email", "bob at sample dot com"),
+        "ring 1 (918) 555-4444 now": ("phone", "1 (918) 555-4444"),
+        "ring (918) 555-4444 now": ("phone", "(918) 555-4444"),
+        "ring 918.555.4444 now": ("phone", "918.555.4444"),
+        "phone: 9185554444 now": ("phone", "9185554444"),
+        "pay with 4111.1111.1111.1111 now": ("card", "4111.1111.1111.1111"),
+        "pay with 4111111111111111 4111111111111112 now": ("card", "4111111111111111"),
+        "host 10[.]20[.]30[.]40 is down": ("ip", "10[.]20[.]30[.]40"),
+    }
+    others = ["on 2024-03-17 and 17.03.2024", "for $1 234 567.00 or 12 @ 3.50", "order 4839201748", "card 4111111111111112"]
+    others += ["look at the dot on the map", "version 10.2.13.1500", 'token = "ab99949115180cd"', "meet at noon (at last)"]
+    texts = [*loose, *others]
+    rows = pii.find_personal_data(documents([*texts, "call +1 (303) 555-1234"])).filter("NOT strict").collect()
+    found = {texts[r.doc_id]: (r.kind, texts[r.doc_id][r.start : r.end]) for r in rows}
+    assert found == loose
+
+
 def test_shards_are_even_even_with_a_text_copied_most_often(documents):
     texts = ODD + ["copied " * 9] * 600 + _mixed(7, 400, list("abc"))
     rows = sharding.shard_by_size(documents(texts)).collect()
