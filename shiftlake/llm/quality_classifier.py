@@ -11,7 +11,7 @@ scores are 0.5; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -118,9 +118,16 @@ def sample_texts(docs: DataFrame, chosen: DataFrame) -> pa.Table:
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow()
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
+def score_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    most: int = MOST_LABELLED,
+    keep: Sequence[str] = ("doc_id",),
+    score_col: str = "score",
+) -> DataFrame:
     """(doc_id, score) for each row of ``docs`` (doc_id, text): the probability of good quality.
 
+    ``keep`` names the columns of ``docs`` that stand beside the score, in place of doc_id alone.
     ``labels`` has doc_id and quality (1 good, 0 bad; other rows are ignored). At most ``most``
     of its rows, chosen by a hash of the id, are used for training.
     """
@@ -136,7 +143,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         score = held.value.score(Texts.of(batch.column("text")))
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score)], ["doc_id", "score"])
+        return pa.RecordBatch.from_arrays([*map(batch.column, keep), pa.array(score)], [*keep, score_col])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_slices(docs.select("doc_id", "text"), "text", work, f"doc_id {id_type}, score double")
+    schema = docs.select(*keep, F.lit(None).cast("double").alias(score_col)).schema
+    return map_slices(docs.select(*dict.fromkeys([*keep, "text"])), "text", work, schema)

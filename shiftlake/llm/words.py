@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 #: Bytes of text handled together; a longer text is handled whole, by itself.
 SLICE_BYTES = 2 << 20
@@ -178,7 +179,7 @@ def map_slices(
     df: DataFrame,
     text_col: str,
     work: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
+    schema: StructType | str,
 ) -> DataFrame:
     """Apply ``work`` to slices of the rows, one output batch for each slice."""
     short_batches(df.sparkSession)
