@@ -127,13 +127,15 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     spans = pii.find_personal_data(docs).withColumn("place", pii.listed())
     named = F.concat_ws(":", "kind", "start", "end")
     entry = F.struct("place", "start", "end", named.alias("named"))
-    found = spans.groupBy("doc_id").agg(
+    found = spans.groupBy(F.col("doc_id").alias("span_doc"), F.col("text_hash").alias("span_text")).agg(
         *[F.count(F.when(F.col("strict") & (F.col("kind") == k), 1)).alias(f"n_{k}") for k in pii.KINDS],
         F.array_sort(F.collect_list(F.when(F.col("strict"), entry)))["named"].alias("strict_spans"),
         F.array_sort(F.collect_list(entry))["named"].alias("all_spans"),
     )
     counts = [F.coalesce(f"n_{k}", F.lit(0)).cast("bigint").alias(f"n_{k}") for k in pii.KINDS]
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("span_doc")) & (F.col("text_hash") == F.col("span_text"))
+    return rows.join(found, same, "left").select(
         "doc_id", *counts, sha256_of(F.col("strict_spans")).alias("base_sha256"), F.concat_ws(",", "all_spans").alias("spans")
     )
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.llm.words import Texts, map_slices, mix, prefix_sums
@@ -95,17 +95,30 @@ def _positions(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "start", "name", "single"])
 
 
+def _text_hash() -> Column:
+    # Rows without an id are told apart by their text alone, which takes a longer hash.
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.hash("text")).alias("text_hash")
+
+
+def _with_findings(keyed: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    # Findings joined to their rows by id and text hash; a null id matches a null id.
+    found = found.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
+    return keyed.join(found, same, how).drop("found_id", "found_hash")
+
+
 def repeated_positions(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, text_hash, start, count): ``count`` positions from byte ``start`` on whose string of
     ``length`` bytes also starts elsewhere in ``docs`` (doc_id, text).
 
-    ``text_hash`` is Spark's 32-bit hash of the text; it tells rows that share an id apart.
+    ``text_hash`` is Spark's 32-bit hash of the text, or the 64-bit one where doc_id is null; it tells
+    rows that share an id, or have none, apart.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "repeats")
-    keyed = docs.select("doc_id", F.hash("text").alias("text_hash"), "text").filter(F.octet_length("text") >= length)
+    keyed = docs.select("doc_id", _text_hash(), "text").filter(F.octet_length("text") >= length)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    row = f"doc_id {id_type}, text_hash int, start bigint"
+    row = f"doc_id {id_type}, text_hash bigint, start bigint"
     schema = f"{row}, count bigint, cover bigint, whole bigint"
     map_slices(keyed, "text", lambda batch: _stretches(batch, length), schema).write.parquet(f"{folder}/stretches")
     stretches = spark.read.parquet(f"{folder}/stretches")
@@ -123,7 +136,7 @@ def repeated_positions(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # Stretches that share their representative with others but are not all alike.
     apart = kinds.filter("n < total").select("first.*", (F.col("n") == 1).alias("single"))
     listed = apart.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "count", "single")).alias("stretches"))
-    texts = keyed.join(listed, ["doc_id", "text_hash"])
+    texts = _with_findings(keyed, listed, "inner")
     schema = f"{row}, name bigint, single boolean"
     map_slices(texts, "text", lambda batch: _positions(batch, length), schema).write.parquet(f"{folder}/positions")
     positions = spark.read.parquet(f"{folder}/positions")
@@ -161,9 +174,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     found = repeated_positions(docs, length)
     found = found.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "count")).alias("found"))
-    keyed = docs.select("doc_id", F.hash("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
+    keyed = docs.select("doc_id", _text_hash(), F.coalesce("text", F.lit("")).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    return map_slices(
-        keyed.join(found, ["doc_id", "text_hash"], "left"), "text", lambda batch: _cut(batch, length), schema
-    )
+    return map_slices(_with_findings(keyed, found, "left"), "text", lambda batch: _cut(batch, length), schema)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shiftlake.llm import bpe, decontaminate, fixity, pii, repeats, sharding, simhash
 from shiftlake.llm.graph import connected_components
-from shiftlake.llm.queries import tokenizer_definition
+from shiftlake.llm.queries import personal_data, tokenizer_definition
 
 # Made-up texts with the cases that break text code: nothing, spaces, long runs, other scripts.
 ODD = [None, "", " \t\n", "a", "a" * 3000, "1 " * 2000, "é漢 😀 \u0001 b", "same words here", "same words here"]
@@ -152,6 +152,18 @@ def test_loose_forms_are_found_and_dates_prices_and_ids_are_not(documents):
     assert found == loose
 
 
+def test_rows_without_an_id_get_their_findings(spark, scratch):
+    # Made-up texts and addresses.
+    texts = ["mail a.b@example.com", "nothing here", "repeated text 12", "repeated text 12", "other repeated text"]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    cut = repeats.remove_repeats(docs, 13).collect()
+    assert sorted(bytes(r.kept).decode() for r in cut) == ["", "", "mail a.b@example.com", "nothing here", "other "]
+    clean = [r.text for r in pii.redact(docs, pii.find_personal_data(docs)).collect()]
+    assert sorted(clean) == sorted(["mail [email]", *texts[1:]])
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    assert sorted(r.spans for r in personal_data(spark, scratch).collect()) == ["", "", "", "", "email:5:20"]
+
+
 def test_shards_are_even_even_with_a_text_copied_most_often(documents):
     texts = ODD + ["copied " * 9] * 600 + _mixed(7, 400, list("abc"))
     rows = sharding.shard_by_size(documents(texts)).collect()
