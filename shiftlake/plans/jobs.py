@@ -269,7 +269,7 @@ def fact_parquet_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the cleaned fact partitioned by date and return it read back."""
     path = f"{run_folder(spark, 'fact_parquet_by_date')}/fact"
     sinks.write_partitioned(cleaned_fact(spark, tables_dir), path, ["date"])
-    return spark.read.schema(schemas.FACT).parquet(path)
+    return sinks.read_fact(spark, path)
 
 
 def incremental_fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,7 +278,7 @@ def incremental_fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     incremental.incremental_fact_refresh(
         _readings(spark, tables_dir), _maintenance(spark, tables_dir), path, INCREMENTAL_CUTOFF
     )
-    return spark.read.schema(schemas.FACT).parquet(path)
+    return sinks.read_fact(spark, path)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -495,3 +495,14 @@ def streaming_maintenance_rollup(spark: SparkSession, tables_dir: str) -> DataFr
     )
     query.awaitTermination()
     return streaming.read_maintenance_rollup(spark, work)
+
+
+def streaming_line_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream readings into the status board of all lines; return the board."""
+    use_job_settings(spark)
+    work = run_folder(spark, "streaming_line_status")
+    query = streaming.start_line_status(
+        spark, _stream_source(tables_dir, "line_readings"), work, f"{work}/checkpoint"
+    )
+    query.awaitTermination()
+    return streaming.read_line_status(spark, work)

@@ -1,14 +1,6 @@
-"""Keyed upserts into a current-state table that persists between batches.
+"""The current maintenance table, merged export by export.
 
-Merging a batch commits the batch's own latest row per key (see :mod:`shiftlake.sources.versions`)
-and neither reads nor rewrites what is stored, so its cost follows the batch and not the history.
-Readers keep the latest row per key over the last snapshot and the batches after it. ``compact``
-writes a new snapshot, to keep reads short. So
-
-- a batch merges atomically (it becomes visible only once its commit is recorded), and
-- reapplying a batch produces the same rows (latest-per-key is idempotent).
-
-Compaction leaves the older files in place, since a reader may still hold them.
+Each export day becomes one committed batch of a :class:`shiftlake.sources.versions.VersionedTable`.
 """
 
 from __future__ import annotations
@@ -20,45 +12,7 @@ from pyspark.sql import functions as F
 
 from shiftlake import schemas
 from shiftlake.functions import metrics as m
-from shiftlake.operators.quality import latest_per_key, require_not_null
-from shiftlake.sources.versions import CommittedVersions
-
-
-class VersionedTable:
-    """A current-state table of latest rows per key, stored as committed batches and snapshots."""
-
-    def __init__(
-        self, spark: SparkSession, root: str, keys: list[str], order_by: list[str], schema=None
-    ):
-        self.batches = CommittedVersions(spark, f"{root.rstrip('/')}/batches", schema)
-        # A snapshot has the number of the last batch it holds.
-        self.snapshots = CommittedVersions(spark, f"{root.rstrip('/')}/snapshots", schema)
-        self.keys = keys
-        self.order_by = order_by
-
-    def latest_version(self) -> int:
-        """The number of the last committed batch, or -1 for an empty table."""
-        return self.batches.latest_version()
-
-    def current(self) -> DataFrame | None:
-        """The latest committed state, None before the first merge."""
-        snapshot = self.snapshots.read()
-        later = self.batches.read_from(self.snapshots.latest_version() + 1)
-        if snapshot is None or later is None:
-            rows = later if snapshot is None else snapshot
-        else:
-            rows = snapshot.unionByName(later)
-        return None if rows is None else latest_per_key(rows, self.keys, self.order_by)
-
-    def merge(self, batch: DataFrame) -> int:
-        """Merge ``batch`` (rows with a NULL key part are rejected); returns the new version."""
-        rows = latest_per_key(require_not_null(batch, self.keys), self.keys, self.order_by)
-        return self.batches.publish(rows, self.latest_version() + 1)
-
-    def compact(self) -> None:
-        """Write the current state as a snapshot, so that reads no longer go through its batches."""
-        if self.latest_version() > self.snapshots.latest_version():
-            self.snapshots.publish(self.current(), self.latest_version())
+from shiftlake.sources.versions import VersionedTable
 
 
 def upsert_by_export_date(

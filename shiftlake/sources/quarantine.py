@@ -52,18 +52,20 @@ def _as_strings(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
 
 
-def check_headers(lines: DataFrame, feed: str) -> DataFrame:
-    """(file_name, header_ok): whether each file's first line names the feed's columns in order."""
+def _names_columns(feed: str) -> F.Column:
+    # Whether a line names the feed's columns in order.
     schema = schemas.FEEDS[feed][0]
-    text_schema = _with_corrupt(_as_strings(schema)).simpleString()
-    headers = lines.filter((F.col("feed") == F.lit(feed)) & (F.col("line_no") == 1)).select(
-        "file_name", F.from_csv("line", text_schema, _parse_options()).alias("__h")
-    )
-    header_ok = F.col(f"__h.{CORRUPT}").isNull() & reduce(
-        lambda a, b: a & b,
-        [F.coalesce(F.col(f"__h.{n}") == F.lit(n), F.lit(False)) for n in schema.fieldNames()],
+    header = F.from_csv("line", _with_corrupt(_as_strings(schema)).simpleString(), _parse_options())
+    named = [F.coalesce(header[n] == F.lit(n), F.lit(False)) for n in schema.fieldNames()]
+    return header[CORRUPT].isNull() & reduce(lambda a, b: a & b, named)
+
+
+def check_headers(lines: DataFrame) -> DataFrame:
+    """(feed, file_name, header_ok): whether each file's first line names its feed's columns in order."""
+    right = [(F.col("feed") == F.lit(feed)) & _names_columns(feed) for feed in schemas.FEEDS]
+    return lines.filter(F.col("line_no") == 1).select(
+        "feed", "file_name", reduce(lambda a, b: a | b, right).alias("header_ok")
     )
-    return headers.select("file_name", header_ok.alias("header_ok"))
 
 
 def classify_feed_lines(lines: DataFrame, feed: str, headers: DataFrame | None = None) -> DataFrame:
@@ -81,8 +83,8 @@ def classify_feed_lines(lines: DataFrame, feed: str, headers: DataFrame | None =
     typed_schema = _with_corrupt(schema).simpleString()
 
     feed_lines = lines.filter(F.col("feed") == F.lit(feed))
-    headers = check_headers(lines, feed) if headers is None else headers
-    headers = headers.select("file_name", F.col("header_ok").alias("__header_ok"))
+    headers = check_headers(lines) if headers is None else headers
+    headers = headers.filter(F.col("feed") == F.lit(feed)).select("file_name", F.col("header_ok").alias("__header_ok"))
 
     data = (
         feed_lines.filter(F.col("line_no") > 1)
@@ -122,12 +124,13 @@ def write_quarantine(lines: DataFrame, out_dir: str) -> dict[str, str]:
     readers of either side prune the other. Returns feed -> folder.
     """
     paths = {}
+    out_dir = out_dir.rstrip("/")
+    check_headers(lines).write.mode("overwrite").parquet(f"{out_dir}/headers")
+    headers = lines.sparkSession.read.parquet(f"{out_dir}/headers")
     for feed in schemas.FEEDS:
-        path = f"{out_dir.rstrip('/')}/{feed}"
-        headers = f"{out_dir.rstrip('/')}/headers/{feed}"
-        check_headers(lines, feed).write.mode("overwrite").parquet(headers)
+        path = f"{out_dir}/{feed}"
         (
-            classify_feed_lines(lines, feed, lines.sparkSession.read.parquet(headers))
+            classify_feed_lines(lines, feed, headers)
             .withColumn("status", F.when(F.col(REJECT_REASON).isNull(), "valid").otherwise("rejected"))
             .write.mode("overwrite")
             .partitionBy("status")

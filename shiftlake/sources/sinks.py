@@ -105,3 +105,8 @@ def write_partitioned(
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     return path
+
+
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The stored fact in its declared column order; Spark reads partition columns last."""
+    return spark.read.schema(schemas.FACT).parquet(path).select(*schemas.FACT_COLUMNS)

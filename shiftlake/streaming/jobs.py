@@ -2,14 +2,16 @@
 
 Each job reads its source as a file stream with a declared schema and processes
 micro-batches with ``foreachBatch``. Progress (which source files are done) lives in the
-query's checkpoint; table state lives in Parquet tables whose merges are idempotent, so a
-micro-batch replayed after a stop or a failure neither loses nor double-counts rows.
+query's checkpoint; table state lives in committed batches (:mod:`shiftlake.sources.versions`) that
+carry the number of their micro-batch. One that runs again after a stop or a failure replaces itself,
+so it neither loses nor double-counts rows, and readers never see half of it.
 
 - :func:`start_silver_upsert`: the cleaned reading table, upserting each natural key.
 - :func:`start_shift_totals`: shift production totals over the latest version of each
   reading; only the dates a batch touches are recomputed.
 - :func:`start_maintenance_rollup`: line-day maintenance totals over each event's latest
-  export.
+  export; a batch adds only what its events change.
+- :func:`start_line_status`: what each line is doing now, and since when.
 - :func:`start_production_file_ingest`: production CSV files ingested as they land, each
   exactly once, tagged with their file name.
 """
@@ -22,14 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shiftlake import schemas
 from shiftlake.functions import metrics as m
-from shiftlake.operators.facts import maintenance_daily_rollup
-from shiftlake.operators.quality import enrich_silver_readings, require_event_id, require_reading_key
+from shiftlake.operators.quality import enrich_silver_readings, latest_per_key, require_event_id, require_reading_key
+from shiftlake.operators.status import line_day_states, line_status
 from shiftlake.sources.csv_feeds import read_feed_csv
-from shiftlake.sources.versions import CommittedVersions
-from shiftlake.streaming.keyed_table import KeyedParquetTable, partition_filter
-
-# Hash buckets of the maintenance state; an event's bucket depends only on its id.
-EVENT_BUCKETS = 16
+from shiftlake.sources.versions import CommittedVersions, VersionedTable, partition_filter
 
 SHIFT_TOTAL_COLUMNS = ["readings", "total_produced", "total_scrap", "total_defects"]
 
@@ -55,24 +53,18 @@ def _start(stream: DataFrame, process, checkpoint: str, available_now: bool) ->
 # ---------------------------------------------------------------------------------------------
 
 
-def silver_table(
-    spark: SparkSession, path: str, partition_by: tuple[str, ...] = ("date",)
-) -> KeyedParquetTable:
+def silver_table(spark: SparkSession, path: str, partition_by: tuple[str, ...] = ("date",)) -> VersionedTable:
     """The cleaned reading table: one row per natural key, partitioned by reading date.
 
-    A micro-batch reads the stored keys of every partition it touches, so for large daily
-    volumes pass ``("date", "hour")``: both are functions of the reading's timestamp, and a
-    batch of current readings then touches one hour instead of a whole day.
+    For large daily volumes pass ``("date", "hour")``, so that readers of an hour read only that.
     """
-    return KeyedParquetTable(
-        spark, path, schemas.READING_KEY, schemas.READING_VERSION, list(partition_by)
-    )
+    return VersionedTable(spark, path, schemas.READING_KEY, schemas.READING_VERSION, partition_by=partition_by)
 
 
-def silver_upsert_batch(table: KeyedParquetTable):
+def silver_upsert_batch(table: VersionedTable):
     """The micro-batch step of the silver upsert: clean, enrich and merge."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        table.merge(enrich_silver_readings(require_reading_key(batch)))
+        table.merge(enrich_silver_readings(require_reading_key(batch)), batch_id)
 
     return process
 
@@ -94,11 +86,10 @@ def start_silver_upsert(
 
 def read_silver(spark: SparkSession, target: str) -> DataFrame:
     """The cleaned reading table, columns in silver order."""
-    silver = spark.read.parquet(target)
     order = schemas.LINE_READINGS.fieldNames() + [
         "oee_calculated", "is_high_performance", "date", "hour", "day_of_week"
     ]
-    return silver.select(*order)
+    return silver_table(spark, target).current().select(*order)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -128,26 +119,25 @@ def shift_totals(readings: DataFrame) -> DataFrame:
     )
 
 
-def shift_totals_batch(state: KeyedParquetTable, totals_path: str):
+def _readings_state(spark: SparkSession, work_dir: str) -> VersionedTable:
+    return VersionedTable(
+        spark, f"{work_dir}/readings_state", schemas.READING_KEY, schemas.READING_VERSION, partition_by=("date",)
+    )
+
+
+def _merge_readings(state: VersionedTable, batch: DataFrame, batch_id: int, columns: list[str]) -> DataFrame:
+    # Merge the batch; returns the latest version of all readings of the dates it touches.
+    rows = require_reading_key(batch).select(*columns, m.calendar_date("timestamp").alias("date"))
+    state.merge(rows, batch_id)
+    dates = [tuple(r) for r in rows.select("date").distinct().collect()]
+    return state.current(partition_filter(["date"], dates))
+
+
+def shift_totals_batch(state: VersionedTable, totals: CommittedVersions):
     """The micro-batch step of the shift totals: merge, then recompute touched dates."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = (
-            require_reading_key(batch)
-            .select(*_TOTALS_STATE_COLUMNS)
-            .withColumn("date", m.calendar_date("timestamp"))
-        )
-        merged = state.merge(rows)
-        if not merged.touched:
-            return
-        current = state.read().filter(partition_filter(["date"], merged.touched))
-        (
-            shift_totals(current)
-            .repartition("date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(totals_path)
-        )
+        touched = _merge_readings(state, batch, batch_id, _TOTALS_STATE_COLUMNS)
+        totals.publish(shift_totals(touched).withColumn("batch", F.lit(batch_id)), batch_id)
 
     return process
 
@@ -160,23 +150,21 @@ def start_shift_totals(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep shift totals at ``<work_dir>/shift_totals`` current from the reading stream.
+    """Keep shift totals under ``<work_dir>/shift_totals`` current from the reading stream.
 
-    The latest version of each reading is kept in ``<work_dir>/readings_state``; a batch
-    recomputes the totals of the dates it touched and replaces only those date partitions.
+    The versions of each reading are kept in ``<work_dir>/readings_state``; a batch
+    recomputes the totals of the dates it touched and publishes only those.
     """
-    state = KeyedParquetTable(
-        spark, f"{work_dir}/readings_state", schemas.READING_KEY, schemas.READING_VERSION, ["date"]
-    )
     stream = table_stream(spark, source, schemas.LINE_READINGS, max_files_per_trigger)
-    return _start(stream, shift_totals_batch(state, f"{work_dir}/shift_totals"), checkpoint, available_now)
+    totals = CommittedVersions(spark, f"{work_dir}/shift_totals")
+    return _start(stream, shift_totals_batch(_readings_state(spark, work_dir), totals), checkpoint, available_now)
 
 
 def read_shift_totals(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The current shift totals, columns in grain order."""
-    return spark.read.parquet(f"{work_dir}/shift_totals").select(
-        *schemas.SHIFT_GRAIN, *SHIFT_TOTAL_COLUMNS
-    )
+    """The current shift totals, columns in grain order: for each date those of its last batch."""
+    totals = CommittedVersions(spark, f"{work_dir}/shift_totals").read_from(0)
+    last = totals.groupBy("date").agg(F.max("batch").alias("batch"))
+    return totals.join(last, ["date", "batch"], "left_semi").select(*schemas.SHIFT_GRAIN, *SHIFT_TOTAL_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -194,21 +182,42 @@ _EVENT_STATE_COLUMNS = [
 ]
 
 
-def event_bucket(n: int = EVENT_BUCKETS) -> F.Column:
-    """Hash bucket of an event id; an event never changes bucket."""
-    return F.pmod(F.xxhash64("event_id"), F.lit(n)).cast("int")
+def _effects(events: DataFrame, sign: int) -> DataFrame:
+    # What events add to the totals of their line-day, or take away.
+    return events.select(
+        m.calendar_date("start_time").alias("date"),
+        *schemas.LINE,
+        (F.coalesce("downtime_min", F.lit(0)).cast("bigint") * sign).alias("total_downtime_min"),
+        F.lit(sign).cast("bigint").alias("maintenance_events"),
+        (m.zero_if_null("cost_eur") * sign).alias("total_maintenance_cost_eur"),
+    )
 
 
-def maintenance_rollup_batch(state: KeyedParquetTable, rollup: CommittedVersions):
-    """The micro-batch step of the maintenance roll-up: merge, then republish."""
+def _add_up(effects: DataFrame) -> DataFrame:
+    totals = ["total_downtime_min", "maintenance_events", "total_maintenance_cost_eur"]
+    return effects.groupBy(*schemas.LINE_DAY).agg(*[F.sum(c).alias(c) for c in totals])
+
+
+def maintenance_rollup_batch(events: CommittedVersions, changes: CommittedVersions):
+    """The micro-batch step of the maintenance roll-up: publish what the batch changes.
+
+    An event that is new, or newer than what earlier batches hold, adds its figures to its line-day, and
+    the version that it replaces is taken off its own. So an export that moves an event to another
+    day corrects both days, and no other line-day is looked at.
+    """
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = require_event_id(batch).select(*_EVENT_STATE_COLUMNS).withColumn("bucket", event_bucket())
-        state.merge(rows)
-        # The roll-up is small (one row per line-day) and is recomputed from the current
-        # versions, then published as the batch's version. An event whose newer export moves
-        # it to another day leaves no stale total behind, and a replayed batch republishes
-        # the same rows under the same version.
-        rollup.publish(maintenance_daily_rollup(state.read()), batch_id)
+        rows = require_event_id(batch).select(*_EVENT_STATE_COLUMNS)
+        events.publish(latest_per_key(rows, schemas.EVENT_KEY, schemas.EVENT_VERSION), batch_id)
+        new = events.read(batch_id)
+        earlier = events.read_from(0, batch_id)
+        if earlier is None:
+            changes.publish(_add_up(_effects(new, 1)), batch_id)
+            return
+        held = latest_per_key(earlier.join(new, "event_id", "left_semi"), schemas.EVENT_KEY, schemas.EVENT_VERSION)
+        held_version = held.select("event_id", F.col("updated_at").alias("held_at"))
+        newer = new.join(held_version, "event_id", "left").filter("held_at IS NULL OR updated_at > held_at")
+        replaced = held.join(newer, "event_id", "left_semi")
+        changes.publish(_add_up(_effects(newer, 1).unionByName(_effects(replaced, -1))), batch_id)
 
     return process
 
@@ -222,17 +231,57 @@ def start_maintenance_rollup(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep line-day maintenance totals current from the maintenance export stream."""
-    state = KeyedParquetTable(
-        spark, f"{work_dir}/events_state", schemas.EVENT_KEY, schemas.EVENT_VERSION, ["bucket"]
-    )
     stream = table_stream(spark, source, schemas.MAINTENANCE_LOG, max_files_per_trigger)
-    rollup = CommittedVersions(spark, f"{work_dir}/rollup")
-    return _start(stream, maintenance_rollup_batch(state, rollup), checkpoint, available_now)
+    events, changes = (CommittedVersions(spark, f"{work_dir}/{name}") for name in ("events", "rollup"))
+    return _start(stream, maintenance_rollup_batch(events, changes), checkpoint, available_now)
 
 
 def read_maintenance_rollup(spark: SparkSession, work_dir: str) -> DataFrame | None:
-    """The latest committed line-day maintenance totals."""
-    return CommittedVersions(spark, f"{work_dir}/rollup").read()
+    """The current line-day maintenance totals, None before the first batch."""
+    changes = CommittedVersions(spark, f"{work_dir}/rollup").read_from(0)
+    return None if changes is None else _add_up(changes).filter("maintenance_events > 0")
+
+
+# ---------------------------------------------------------------------------------------------
+# Line status board
+# ---------------------------------------------------------------------------------------------
+
+_STATUS_STATE_COLUMNS = [*schemas.READING_KEY, *schemas.READING_VERSION, "machine_state", "order_id", "produced_qty"]
+
+
+def line_status_batch(state: VersionedTable, days: VersionedTable, board: CommittedVersions):
+    """The micro-batch step of the status board: merge, sum up touched dates again, publish the board."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        touched = _merge_readings(state, batch, batch_id, _STATUS_STATE_COLUMNS)
+        days.merge(line_day_states(touched).withColumn("batch", F.lit(batch_id)), batch_id)
+        board.publish(line_status(days.current()), batch_id)
+
+    return process
+
+
+def start_line_status(
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep the board of what each line is doing current from the reading stream.
+
+    A run of one state can reach back over any number of days, and late readings can cut it anywhere.
+    The job therefore keeps a row for each line-day, recomputes those of the dates a batch touches,
+    and reads the board off these rows.
+    """
+    stream = table_stream(spark, source, schemas.LINE_READINGS, max_files_per_trigger)
+    days = VersionedTable(spark, f"{work_dir}/line_days", schemas.LINE_DAY, ["batch"])
+    board = CommittedVersions(spark, f"{work_dir}/board")
+    return _start(stream, line_status_batch(_readings_state(spark, work_dir), days, board), checkpoint, available_now)
+
+
+def read_line_status(spark: SparkSession, work_dir: str) -> DataFrame | None:
+    """The board as of the last finished batch, None before the first."""
+    return CommittedVersions(spark, f"{work_dir}/board").read()
 
 
 # ---------------------------------------------------------------------------------------------

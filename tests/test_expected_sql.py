@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows, duck_rows, spark_rows
 
-from shiftlake.plans import jobs
 from shiftlake.expected_sql import load
+from shiftlake.plans import jobs, reporting
 
 # job name -> expected-result statement
 CASES = {
@@ -75,8 +75,24 @@ CASES = {
     "streaming_silver_upsert": "silver_readings",
     "streaming_shift_totals": "streaming_shift_totals",
     "streaming_maintenance_rollup": "streaming_maintenance_rollup",
+    "streaming_line_status": "streaming_line_status",
 }
 
+REPORTS = [
+    "breakdown_gap_distribution",
+    "breakdown_sensor_history",
+    "defect_pareto",
+    "fact_restatements",
+    "line_maintenance_time",
+    "line_stoppage_log",
+    "maintenance_due_check",
+    "oee_loss_breakdown",
+    "shift_oee_trend",
+    "spare_part_usage",
+    "weekly_plant_report",
+    "work_order_fulfilment",
+]
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", sorted(CASES))
@@ -85,3 +101,11 @@ def test_job_matches_expected_sql(spark, data_dir, folder, job):
     actual = spark_rows(getattr(jobs, job)(spark, tables_dir))
     expected = duck_rows(load(CASES[job]), tables_dir)
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job", REPORTS)
+def test_report_matches_expected_sql(spark, data_dir, folder, job):
+    tables_dir = f"{data_dir}/{folder}"
+    actual = spark_rows(getattr(reporting, job)(spark, tables_dir))
+    assert_same_rows(actual, duck_rows(load(job), tables_dir))

@@ -117,9 +117,9 @@ def test_keyed_table_converges_to_latest_per_key_for_any_batching(spark, rows, c
     table = streaming.silver_table(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/silver")
     for i, batch in enumerate(batches):
         frame = quality.enrich_silver_readings(readings(spark, batch))
-        table.merge(frame)
+        table.merge(frame, i)
         if replay and i == 0:
-            table.merge(frame)
+            table.merge(frame, i)
     expected = quality.silver_readings(readings(spark, df_rows))
-    got = table.read().select(*expected.columns)
+    got = table.current().select(*expected.columns)
     assert _sorted(got) == _sorted(expected)

@@ -10,9 +10,9 @@ from frames import maintenance, readings, ts
 from pyspark.sql import functions as F
 
 from shiftlake import schemas
-from shiftlake.operators import facts, quality
+from shiftlake.operators import facts, quality, status
+from shiftlake.sources.versions import FILES_PER_PARTITION, CommittedVersions, VersionedTable
 from shiftlake.streaming import jobs as streaming
-from shiftlake.streaming.keyed_table import FILES_PER_PARTITION, KeyedParquetTable
 
 
 def _batches(spark):
@@ -75,14 +75,14 @@ def test_silver_upsert_equals_the_batch_silver_table(spark, scratch, partition_b
     assert_same_rows(spark_rows(actual), spark_rows(expected.select(*actual.columns)))
 
 
-def test_keyed_table_replay_changes_nothing(spark, scratch):
+def test_a_replayed_batch_changes_nothing(spark, scratch):
     table = streaming.silver_table(spark, f"{scratch}/silver")
     batch = quality.enrich_silver_readings(quality.require_reading_key(_batches(spark)[0]))
-    table.merge(batch)
-    before = sorted(map(tuple, table.read().collect()))
-    result = table.merge(batch)
-    assert result.rewritten == []
-    assert sorted(map(tuple, table.read().collect())) == before
+    table.merge(batch, 0)
+    before = sorted(map(tuple, table.current().collect()))
+    table.merge(batch, 0)
+    assert table.batches.read_from(0).count() == len(before)
+    assert sorted(map(tuple, table.current().collect())) == before
 
 
 def test_maintenance_rollup_counts_each_events_latest_version(spark, scratch):
@@ -140,43 +140,82 @@ def test_production_files_are_ingested_once_across_restarts(spark, scratch):
     assert [r.planned_qty for r in rows if r.source_file == "p2.csv"] == [None, None]
 
 
-@pytest.mark.parametrize("parts", [["date"], ["date", "hour"]])
-def test_keyed_table_merges_over_a_thousand_dates_into_few_files(spark, scratch, parts):
-    path = f"{scratch}/state"
-    table = KeyedParquetTable(spark, path, ["id"], ["version"], parts)
+@pytest.mark.parametrize("parts", [("date",), ("date", "hour")])
+def test_batches_over_a_thousand_dates_go_to_few_files(spark, scratch, parts):
+    table = VersionedTable(spark, f"{scratch}/state", ["id"], ["version"], partition_by=parts)
     rows = spark.range(2400).select("id", F.expr("date_add(date'2023-01-01', int(id % 1200))").alias("date"))
     rows = rows.withColumns({"hour": F.expr("int(id % 2)"), "version": F.lit(1)}).repartition(16)
     table.merge(rows)
     table.merge(rows.withColumn("version", F.lit(2)))
-    assert [tuple(r) for r in table.read().groupBy("version").count().collect()] == [(2, 2400)]
-    files = table.read().groupBy("date").agg(F.countDistinct("_metadata.file_path").alias("n")).agg(F.max("n")).first()[0]
+    assert [tuple(r) for r in table.current().groupBy("version").count().collect()] == [(2, 2400)]
+    last = table.batches.read()
+    files = last.groupBy("date").agg(F.countDistinct("_metadata.file_path").alias("n")).agg(F.max("n")).first()[0]
     assert files <= FILES_PER_PARTITION
 
 
-def test_a_rewrite_cut_short_is_finished_before_the_next_merge(spark, scratch, monkeypatch):
+def test_a_batch_cut_short_stays_unseen_and_can_run_again(spark, scratch, monkeypatch):
     def rows(values):
         return spark.createDataFrame(values, "id int, date string, version int")
 
     def table():
-        return KeyedParquetTable(spark, f"{scratch}/state", ["id"], ["version"], ["date"])
+        return VersionedTable(spark, f"{scratch}/state", ["id"], ["version"], partition_by=("date",))
 
-    table().merge(rows([(1, "a", 1), (2, "a", 1), (3, "b", 1)]))
-    write = KeyedParquetTable._write
+    table().merge(rows([(1, "a", 1), (2, "a", 1), (3, "b", 1)]), 0)
+    publish = CommittedVersions.publish
 
-    def stop_after_removal(self, df, mode):
-        if mode == "overwrite":
-            # What a stop can leave: the old partition is gone and the new one is not there.
-            write(self, df.limit(1), mode)
-            raise RuntimeError("stopped")
-        write(self, df, mode)
+    def stop_before_commit(self, df, version):
+        df.write.parquet(f"{self.root}/data/attempt={version}-cut-short")
+        raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
-        patched.setattr(KeyedParquetTable, "_write", stop_after_removal)
-        table().merge(rows([(1, "a", 2)]))
-    assert table().read().count() == 2
+        patched.setattr(CommittedVersions, "publish", stop_before_commit)
+        table().merge(rows([(1, "a", 2)]), 1)
+    assert CommittedVersions.publish is publish
+    assert sorted(tuple(r) for r in table().current().select("id", "version").collect()) == [(1, 1), (2, 1), (3, 1)]
 
-    # The restarted job replays the batch, then goes on.
     restarted = table()
-    restarted.merge(rows([(1, "a", 2)]))
-    restarted.merge(rows([(3, "b", 5)]))
-    assert sorted(tuple(r) for r in table().read().select("id", "version").collect()) == [(1, 2), (2, 1), (3, 5)]
+    restarted.merge(rows([(1, "a", 2)]), 1)
+    restarted.merge(rows([(3, "b", 5)]), 2)
+    restarted.compact()
+    restarted.merge(rows([(2, "a", 0)]), 3)
+    assert sorted(tuple(r) for r in table().current().select("id", "version").collect()) == [(1, 2), (2, 1), (3, 5)]
+    assert table().current(F.col("date") == "b").count() == 1
+
+
+def test_line_status_follows_late_readings_and_corrections(spark, scratch):
+    def reading(seq, at, state, made, received=None, **more):
+        return {"reading_seq": seq, "timestamp": ts(at), "machine_state": state, "produced_qty": made,
+                "received_at": ts(received or at), **more}
+
+    batches = [
+        [
+            reading(1, "2026-03-02 22:00", "Running", 5),
+            reading(2, "2026-03-02 23:00", "Down", 0),
+            reading(3, "2026-03-04 01:00", "Down", None, order_id="W1"),
+            reading(4, "2026-03-02 10:00", None, 1, line_id="Line-B"),
+        ],
+        # A late reading of the silent day cuts the run that had gone on since 2 March.
+        [reading(5, "2026-03-03 12:00", "Idle", 7, "2026-03-04 02:00")],
+        # A correction joins the run again, and another changes today's output.
+        [
+            reading(6, "2026-03-03 12:00", "Down", 7, "2026-03-05 02:00"),
+            reading(7, "2026-03-04 01:00", "Down", -2, "2026-03-05 02:00", order_id=None),
+        ],
+    ]
+    line_b = ("Line-B", ts("2026-03-02 10:00"), None, None, ts("2026-03-02 10:00"), 1)
+    last = ts("2026-03-04 01:00")
+    expected = [
+        ("Line-A", last, "Down", "W1", ts("2026-03-02 23:00"), None),
+        ("Line-A", last, "Down", "W1", last, None),
+        ("Line-A", last, "Down", None, ts("2026-03-02 23:00"), -2),
+    ]
+    for batch, line_a in zip(batches, expected):
+        _drop(readings(spark, batch), f"{scratch}/src")
+        streaming.start_line_status(spark, f"{scratch}/src", f"{scratch}/work", f"{scratch}/ckpt").awaitTermination()
+        board = streaming.read_line_status(spark, f"{scratch}/work").drop("factory_id")
+        got = sorted(tuple(r) for r in board.select(*[F.unix_micros(c).alias(c) if c.endswith(("_at", "since")) else c for c in board.columns]).collect())
+        micros = [tuple(int(v.timestamp() * 1_000_000) if hasattr(v, "timestamp") else v for v in r) for r in (line_a, line_b)]
+        assert got == micros
+    everything = readings(spark, [r for b in batches for r in b])
+    days = status.line_day_states(facts.with_shift_date(quality.dedup_latest_readings(everything)))
+    assert_same_rows(spark_rows(status.line_status(days).drop("factory_id")), spark_rows(board))
