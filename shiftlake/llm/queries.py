@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from shiftlake.llm import (
     bpe,
     decontaminate,
+    infilling,
     language,
+    likelihood,
     pii,
     quality_classifier,
     quality_rules,
     repeats,
     sharding,
     simhash,
+    variants,
 )
 
 
@@ -144,3 +147,38 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of each document without passages of 400 bytes that occur elsewhere."""
     cut = repeats.remove_repeats(table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents, some with a made-up misspelling, grouped under the form they vary."""
+    counted = variants.count_words(table(spark, tables_dir, "documents"), variants.drop_letters(every=31))
+    return variants.group_variants(counted.filter(F.col("n") >= variants.MIN_COUNT))
+
+
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents rearranged for fill-in-the-middle training, with digests of the output and the text restored from it."""
+    examples = infilling.fill_in_middle(table(spark, tables_dir, "documents"))
+    return examples.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each document, under word counts and a byte model learned from six sevenths of them."""
+    held_out = _id_remainder(7) == 2
+    scored = likelihood.log_likelihood(table(spark, tables_dir, "documents"), ~held_out)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("word_score").alias("base_score"),
+        "score",
+    )

@@ -77,7 +77,11 @@ class Words:
     @classmethod
     def of(cls, texts: Texts, members: np.ndarray) -> Words:
         """Maximal runs of the byte class ``members``; no word crosses from one row to the next."""
-        inside = members[texts.data]
+        return cls.inside(texts, members[texts.data])
+
+    @classmethod
+    def inside(cls, texts: Texts, inside: np.ndarray) -> Words:
+        """Maximal runs of the bytes marked in ``inside``; no word crosses from one row to the next."""
         edge = np.zeros(len(inside) + 1, bool)
         edge[texts.bounds] = True
         begins = inside & edge[:-1]
@@ -112,6 +116,14 @@ class Words:
         sums, inverses = prefix_sums(self.data)
         return mix((sums[self.end] - sums[self.start]) * inverses[self.start])
 
+    def array(self, which: np.ndarray) -> pa.Array:
+        """The words at indexes ``which`` as an Arrow string array."""
+        size = self.end[which] - self.start[which]
+        ends = np.cumsum(size)
+        data = self.data[np.repeat(self.start[which] - ends + size, size) + np.arange(size.sum())]
+        offsets = np.append(0, ends).astype(np.int32)
+        return pa.StringArray.from_buffers(len(which), pa.py_buffer(offsets), pa.py_buffer(data))
+
     def strings(self, which: np.ndarray) -> list[str]:
         """The words at indexes ``which`` as strings."""
         held = self.data.tobytes()
@@ -175,6 +187,28 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         at = to
 
 
+def map_joined(
+    df: DataFrame,
+    text_col: str,
+    work: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType | str,
+) -> DataFrame:
+    """Apply ``work`` to many short rows together: batches are joined up to ``SLICE_BYTES`` of text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.column(text_col).nbytes
+            if size >= SLICE_BYTES:
+                yield work(pa.concat_batches(held))
+                held, size = [], 0
+        if held:
+            yield work(pa.concat_batches(held))
+
+    return df.mapInArrow(run, schema)
+
+
 def map_slices(
     df: DataFrame,
     text_col: str,
