@@ -14,7 +14,7 @@ empty benchmark leaves every document clean.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,8 @@ WINDOW = 10
 SHINGLE = 5
 #: Benchmark text held by each task at a time; a larger benchmark is matched block by block.
 BLOCK_BYTES = 8 << 20
+#: Places in documents that are compared with windows at a time.
+CANDIDATES = 1 << 18
 
 _FOUND = "hits array<struct<start:bigint,end:bigint>>, items array<string>"
 
@@ -42,14 +44,16 @@ def word_runs(batch: pa.RecordBatch, column: str) -> Words:
 
 @dataclass
 class Windows:
-    """Windows of benchmark items: window ``k`` is ``length[k]`` words from word ``at[k]``."""
+    """Different windows of benchmark items: window ``k`` is ``length[k]`` words from word ``at[k]``,
+    and occurs in items ``items[first[k]]`` to ``items[first[k + 1]]``."""
 
     words: Words
     hashes: np.ndarray
     names: list[str]
     at: np.ndarray
     length: np.ndarray
-    item: np.ndarray
+    first: np.ndarray
+    items: np.ndarray
 
     @classmethod
     def of(cls, items: pa.Table, window: int) -> Windows:
@@ -61,7 +65,23 @@ class Windows:
         each = np.where(length > 0, words.counts - length + 1, 0)
         item = np.repeat(np.arange(len(each)), each)
         at = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each) + words.first[item]
-        return cls(words, words.hashes(), batch.column("item_id").to_pylist(), at, length[item], item)
+        hashes, length = words.hashes(), length[item]
+        whole = np.zeros(len(at), np.uint64)
+        for n in np.unique(length):
+            whole[length == n] = runs_of(hashes, int(n))[at[length == n]]
+        # Windows that read alike are looked for once, however often an item or the benchmark repeats them.
+        order = np.lexsort((item, length, whole))
+        new = np.append(True, (whole[order][1:] != whole[order][:-1]) | (length[order][1:] != length[order][:-1]))[: len(order)]
+        one = order[new]
+        bounds = np.append(np.flatnonzero(new), len(order))
+        return cls(words, hashes, batch.column("item_id").to_pylist(), at[one], length[one], bounds, item[order])
+
+    def items_of(self, row: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a row and an item, from pairs of a row and a window."""
+        pairs = np.unique(row * len(self.at) + which) if len(row) else np.zeros(0, np.int64)
+        row, which = np.divmod(pairs, max(len(self.at), 1))
+        size = self.first[which + 1] - self.first[which]
+        return np.repeat(row, size), self.items[_spans(self.first[which], size)]
 
 
 class ShingleTable:
@@ -108,8 +128,10 @@ def _count_shingles(docs: DataFrame, tables: dict[int, ShingleTable]) -> dict[in
 
     found = map_slices(docs.select("text"), "text", count, "size bigint, place bigint, n bigint")
     totals = {size: np.zeros(len(table.known), np.int64) for size, table in tables.items()}
-    for row in found.groupBy("size", "place").agg(F.sum("n").alias("n")).collect():
-        totals[row.size][row.place] = row.n
+    counts = found.groupBy("size", "place").agg(F.sum("n").alias("n")).toArrow()
+    sizes, places, n = (counts.column(c).to_numpy() for c in ("size", "place", "n"))
+    for size in totals:
+        totals[size][places[sizes == size]] = n[sizes == size]
     return totals
 
 
@@ -130,12 +152,14 @@ class Prefixes:
         first = np.searchsorted(shingle[order], table.known)
         return cls(table, np.append(first, len(order)), window[order], offset[order])
 
-    def candidates(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a word index where a window would start, and that window."""
+    def candidates(self, runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a word index where a window would start, and that window; some ``CANDIDATES`` at a time."""
         at, place = self.table.find(runs)
         each = self.first[place + 1] - self.first[place]
-        entry = np.repeat(self.first[place] - np.cumsum(each) + each, each) + np.arange(each.sum())
-        return np.repeat(at, each) - self.offset[entry], self.window[entry]
+        part = np.cumsum(each) // CANDIDATES
+        for cut in np.split(np.arange(len(at)), np.flatnonzero(np.diff(part)) + 1):
+            entry = _spans(self.first[place[cut]], each[cut])
+            yield np.repeat(at[cut], each[cut]) - self.offset[entry], self.window[entry]
 
 
 def _spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -165,21 +189,21 @@ def _matcher(held: Broadcast) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
         hashes, rows = words.hashes(), words.rows
         hits, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for size, prefix in prefixes.items():
-            at, which = prefix.candidates(runs_of(hashes, size))
-            fits = (at >= 0) & (at + windows.length[which] <= len(rows))
-            at, which = at[fits], which[fits]
-            fits = rows[at] == rows[at + windows.length[which] - 1]
-            at, which = at[fits], which[fits]
-            right = _same_words(words, at, windows, which)
-            hits.append(at[right])
-            found.append(which[right])
+            for at, which in prefix.candidates(runs_of(hashes, size)):
+                fits = (at >= 0) & (at + windows.length[which] <= len(rows))
+                at, which = at[fits], which[fits]
+                fits = rows[at] == rows[at + windows.length[which] - 1]
+                at, which = at[fits], which[fits]
+                right = _same_words(words, at, windows, which)
+                hits.append(at[right])
+                found.append(which[right])
         at, which = np.concatenate(hits), np.concatenate(found)
-        return _with_found(batch, words, rows, at, windows.length[which], windows.item[which], windows.names)
+        return _with_found(batch, words, rows, at, windows.length[which], windows.items_of(rows[at], which), windows.names)
 
     return match
 
 
-def _with_found(batch, words, rows, at, length, item, names) -> pa.RecordBatch:
+def _with_found(batch, words, rows, at, length, found, names) -> pa.RecordBatch:
     # Hit words as maximal ranges within each row, and the distinct items of each row.
     depth = np.zeros(len(rows) + 1, np.int64)
     np.add.at(depth, at, 1)
@@ -193,7 +217,7 @@ def _with_found(batch, words, rows, at, length, item, names) -> pa.RecordBatch:
     base = words.first[rows[start]]
     spans = pa.StructArray.from_arrays([pa.array(start - base), pa.array(end - base)], ["start", "end"])
     n_items = len(names) + 1
-    pairs = np.unique(rows[at] * n_items + item)
+    pairs = np.unique(found[0] * n_items + found[1])
     bounds = np.arange(batch.num_rows + 1)
     columns = {
         "n_words": pa.array(words.counts.astype(np.int64)),

@@ -201,3 +201,12 @@ def test_empty_tables_give_empty_results(spark, documents):
         sharding.shard_by_size(none),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_repetitive_items_and_documents_take_little_memory(spark):
+    # Made-up texts of one word over and over: every window is the same, and fits at every place.
+    text = "ha " * 100_000
+    docs = spark.createDataFrame([(1, text), (2, "ha " * 9), (3, text + "ho")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", text), ("b", "ha " * 10), ("c", "ha ha ho"), ("d", "ha ha hi")], "item_id string, text string")
+    found = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontaminate.find_contamination(docs, items).collect()}
+    assert found == {1: (100_000, 100_000, ["a", "b"]), 2: (9, 0, []), 3: (100_001, 100_001, ["a", "b", "c"])}
