@@ -265,7 +265,7 @@ def _scorer(held: Broadcast) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
         rare = np.flatnonzero(~common)
         rare = rare[np.argsort(rows[rare], kind="stable")]
         bounds = np.searchsorted(rows[rare], np.arange(batch.num_rows + 1)).astype(np.int32)
-        totals = [np.bincount(row, v[place], batch.num_rows) for v in (n > 0, np.log10(n + 1), scores)]
+        totals = [np.bincount(row, v[place], batch.num_rows).astype(float) for v in (n > 0, np.log10(n + 1), scores)]
         columns = {
             "row": batch.column("row"),
             "doc_id": batch.column("doc_id"),
