@@ -1,16 +1,16 @@
 """Repeated passages: every byte covered by a long enough string that also starts elsewhere.
 
-Suffixes are compared by their first ``length`` bytes, after the scheme of difference covers:
-sort a sample of positions by name, recurse where names are shared, merge the other positions
-through the sample. The sample is a cover chosen by content. Each position is represented by the
-smallest hashed substring of ``length // 2`` bytes in its string, so equal strings are
+Suffixes are compared by their first ``length`` bytes. As in sorting with a difference cover, a sample of
+positions is named first and the others are compared through it; unlike there, the sample is chosen by
+content and names are hashes, so nothing is sorted alphabetically. Each position is represented by the
+smallest hashed substring of ``length // 2`` bytes in its string. Equal strings are then
 represented at equal offsets whatever stands around them, and neighbours nearly always share
-their representative. One name then stands for a whole stretch of positions:
+their representative. One name stands for a whole stretch of positions:
 
-1. Stretches are sorted by the name of their representative and by the name of all their bytes.
+1. Stretches are grouped by the name of their representative and by the name of all their bytes.
    Where all bytes are shared, every position in the stretch repeats.
-2. Where only representatives are shared, one copy of each different stretch is taken apart into
-   its positions, and these are compared by the name of their own string.
+2. Where only the representative and what stands on one side of it are shared, one copy of each different
+   stretch is taken apart into its positions, and these are compared by the name of their own string.
 
 Rules for odd rows: a null or empty text has no bytes; a text shorter than ``length`` has no
 repeats; a repeated row repeats the whole text; an empty table gives an empty result.
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.llm.words import Texts, map_slices, mix, prefix_sums
@@ -63,20 +63,33 @@ def _stretches(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     # A stretch ends before the next one, or where its text has no room for another string.
     last = np.minimum(np.append(np.flatnonzero(new), len(place))[np.cumsum(new)[start]], texts.bounds[row[start] + 1] - length + 1)
     count = last - start
+    # A string reaches at least half of what its representative leaves free to one side of it. Stretches
+    # with repeats thus share the representative with so many bytes before it, or after it.
+    size = length // 2
+    half = -(-(length - size) // 2)
+    first = place[start]
+    # The first `turn` positions of a stretch have that many bytes before it, the others after it.
+    turn = np.clip(first - half + 1 - start, 0, count)
+    no_left, no_right = turn == 0, turn == count
+    left = _names(texts, np.where(no_left, 0, first - half), np.where(no_left, 0, size + half))
+    right = _names(texts, np.where(no_right, 0, first), np.where(no_right, 0, size + half))
     columns = [
-        batch.column("doc_id").take(pa.array(row[start])),
-        batch.column("text_hash").take(pa.array(row[start])),
+        batch.column("text_id").take(pa.array(row[start])),
         pa.array(start - texts.bounds[row[start]]),
         pa.array(count),
+        pa.array(turn),
         pa.array(value[start].view(np.int64)),
         pa.array(_names(texts, start, count + length - 1).view(np.int64)),
+        # Compared only under one representative, so a short name will do.
+        pa.array(left.astype(np.uint32).view(np.int32), mask=no_left),
+        pa.array(right.astype(np.uint32).view(np.int32), mask=no_right),
     ]
     return pa.RecordBatch.from_arrays(columns, schema=_stretch_schema(batch))
 
 
 def _stretch_schema(batch: pa.RecordBatch) -> pa.Schema:
-    numbers = [(name, pa.int64()) for name in ("start", "count", "cover", "whole")]
-    return pa.schema([batch.schema.field("doc_id"), batch.schema.field("text_hash"), *numbers])
+    numbers = [(name, pa.int64()) for name in ("start", "count", "turn", "cover", "whole")]
+    return pa.schema([batch.schema.field("text_id"), *numbers, ("left", pa.int32()), ("right", pa.int32())])
 
 
 def _positions(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
@@ -89,62 +102,61 @@ def _positions(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     each = np.repeat(np.arange(len(row)), count)
     offset = start[each] + np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
     names = _names(texts, texts.bounds[row[each]] + offset, length).view(np.int64)
-    of = pa.array(row[each])
-    columns = [batch.column("doc_id").take(of), batch.column("text_hash").take(of)]
-    columns += [pa.array(offset), pa.array(names), pa.array(single[each])]
-    return pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "start", "name", "single"])
-
+    # The place is only wanted where it may yet turn out to repeat.
+    known = ~single[each].astype(bool)
+    text_id = batch.column("text_id").to_numpy()[row[each]]
+    columns = [pa.array(names), pa.array(text_id, mask=known), pa.array(offset, mask=known)]
+    return pa.RecordBatch.from_arrays(columns, ["name", "text_id", "start"])
 
-def _text_hash() -> Column:
-    # Rows without an id are told apart by their text alone, which takes a longer hash.
-    return F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.hash("text")).alias("text_hash")
 
-
-def _with_findings(keyed: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    # Findings joined to their rows by id and text hash; a null id matches a null id.
-    found = found.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
-    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
-    return keyed.join(found, same, how).drop("found_id", "found_hash")
+def _with_ids(docs: DataFrame) -> DataFrame:
+    # Ids may be missing or repeated: rows are known by a hash of id and text, and only equal rows share it.
+    return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
 def repeated_positions(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, text_hash, start, count): ``count`` positions from byte ``start`` on whose string of
-    ``length`` bytes also starts elsewhere in ``docs`` (doc_id, text).
+    """(text_id, start, count): ``count`` positions from byte ``start`` on whose string of ``length``
+    bytes also starts elsewhere in ``docs`` (doc_id, text).
 
-    ``text_hash`` is Spark's 32-bit hash of the text, or the 64-bit one where doc_id is null; it tells
-    rows that share an id, or have none, apart.
+    ``text_id`` is ``xxhash64(doc_id, text)``. Keys found to be shared are saved before rows are selected by
+    them: Spark then knows their size, and either hands them to all tasks or splits the frequent ones.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "repeats")
-    keyed = docs.select("doc_id", _text_hash(), "text").filter(F.octet_length("text") >= length)
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    row = f"doc_id {id_type}, text_hash bigint, start bigint"
-    schema = f"{row}, count bigint, cover bigint, whole bigint"
-    map_slices(keyed, "text", lambda batch: _stretches(batch, length), schema).write.parquet(f"{folder}/stretches")
-    stretches = spark.read.parquet(f"{folder}/stretches")
+
+    def saved(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    texts = _with_ids(docs).select("text_id", "text").filter(F.octet_length("text") >= length)
+    schema = "text_id bigint, start bigint, count bigint, turn bigint, cover bigint, whole bigint, left int, right int"
+    stretches = saved(map_slices(texts, "text", lambda batch: _stretches(batch, length), schema), "stretches")
 
     # Most representatives stand alone; only the stretches of the others are looked at again.
-    shared = stretches.groupBy("cover").agg(F.count("*").alias("total")).filter("total > 1")
-    stretches.join(shared, "cover").write.parquet(f"{folder}/shared")
-    stretches = spark.read.parquet(f"{folder}/shared")
-    first = F.min(F.struct("doc_id", "text_hash", "start", "count")).alias("first")
-    kinds = stretches.groupBy("cover", "whole").agg(F.count("*").alias("n"), F.max("total").alias("total"), first)
-    kinds.write.parquet(f"{folder}/kinds")
-    kinds = spark.read.parquet(f"{folder}/kinds")
-    repeated = stretches.join(kinds.filter("n > 1").select("cover", "whole"), ["cover", "whole"], "left_semi")
-
-    # Stretches that share their representative with others but are not all alike.
-    apart = kinds.filter("n < total").select("first.*", (F.col("n") == 1).alias("single"))
-    listed = apart.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "count", "single")).alias("stretches"))
-    texts = _with_findings(keyed, listed, "inner")
-    schema = f"{row}, name bigint, single boolean"
-    map_slices(texts, "text", lambda batch: _positions(batch, length), schema).write.parquet(f"{folder}/positions")
-    positions = spark.read.parquet(f"{folder}/positions")
-    common = positions.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1")
-    found = positions.filter("single").join(common, "name", "left_semi")
-    return repeated.select("doc_id", "text_hash", "start", "count").union(
-        found.select("doc_id", "text_hash", "start", F.lit(1).cast("bigint").alias("count"))
+    shared = saved(stretches.groupBy("cover").agg(F.count("*").alias("n")).filter("n > 1").select("cover"), "shared")
+    stretches = stretches.join(shared, "cover", "left_semi")
+    # Equal stretches have equal representatives, and their own name spreads frequent ones over tasks.
+    first = F.min(F.struct("text_id", "start", "count", "turn", "cover", "left", "right")).alias("first")
+    kinds = saved(stretches.groupBy("whole").agg(F.count("*").alias("n"), first), "kinds")
+    repeated = stretches.join(saved(kinds.filter("n > 1").select("whole"), "alike"), "whole", "left_semi")
+
+    # Different stretches repeat in part only where they share a side of their representative, and then
+    # only in the positions on that side.
+    start, count, turn = (F.col(f"first.{c}") for c in ("start", "count", "turn"))
+    parts = F.array(
+        F.struct(F.col("first.left").alias("side"), start.alias("start"), turn.alias("count")),
+        F.struct(F.col("first.right").alias("side"), (start + turn).alias("start"), (count - turn).alias("count")),
     )
+    sides = kinds.select("first.text_id", "first.cover", (F.col("n") == 1).alias("single"), F.inline(parts)).filter("side IS NOT NULL")
+    common_sides = sides.groupBy("cover", "side").agg(F.count("*").alias("n")).filter("n > 1").select("cover", "side")
+    apart = sides.join(saved(common_sides, "sides"), ["cover", "side"], "left_semi")
+    listed = apart.groupBy("text_id").agg(F.collect_list(F.struct("start", "count", "single")).alias("stretches"))
+    taken = texts.join(saved(listed, "listed"), "text_id")
+    schema = "name bigint, text_id bigint, start bigint"
+    positions = saved(map_slices(taken, "text", lambda batch: _positions(batch, length), schema), "positions")
+    common = positions.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1")
+    found = positions.filter("text_id IS NOT NULL").join(common, "name", "left_semi")
+    return repeated.select("text_id", "start", "count").union(found.select("text_id", "start", F.lit(1).cast("bigint").alias("count")))
 
 
 def _cut(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
@@ -173,8 +185,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     is the number of runs of removed bytes. All copies of a passage are removed.
     """
     found = repeated_positions(docs, length)
-    found = found.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "count")).alias("found"))
-    keyed = docs.select("doc_id", _text_hash(), F.coalesce("text", F.lit("")).alias("text"))
+    found = found.groupBy("text_id").agg(F.collect_list(F.struct("start", "count")).alias("found"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    return map_slices(_with_findings(keyed, found, "left"), "text", lambda batch: _cut(batch, length), schema)
+    return map_slices(_with_ids(docs).join(found, "text_id", "left"), "text", lambda batch: _cut(batch, length), schema)
