@@ -1,33 +1,37 @@
 """Fixity audit of web archives: find damaged records by comparing hash trees of two replicas.
 
-An archive file is a sequence of records. Its tree has the records' digests as leaves; above
-them, each node covers a range of offsets and hashes what lies below it in order, sixteen times
-as wide at each level, up to one root for each file. Two replicas whose roots agree need no
-further look; otherwise only branches that differ are followed down to their records.
+An archive is a folder of WARC files, each a sequence of records. A file's tree has the records'
+digests as leaves; above them, each node covers a range of offsets and hashes what lies below it
+in order, sixteen times as wide at each level, up to one root for each file. Two replicas whose
+roots agree need no further look; otherwise only branches that differ are followed down to their
+records.
 
 Rules for odd rows: a null content counts as empty; a record that only one replica has is
-``missing`` or ``extra``; a record stored twice at one offset counts as it stands, so it differs
-from a single one; two empty replicas have nothing to report.
+``missing`` or ``extra``; where the bytes between two records are damaged, the first reads on to
+the end of the second, so one is ``damaged`` and the other ``missing``; what can't be read of a
+compressed file is ``missing``; two empty replicas have nothing to report.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftlake.session import run_folder
 
 #: Width of the lowest ranges in bytes, as a power of two, and of each level over the one below.
 LEAF_BITS, LEVEL_BITS = 16, 4
+#: First line of each record, and what ends a record.
+VERSION, END = "WARC/1.0\r\n", "\r\n\r\n"
 
 
 def page_records(pages: DataFrame) -> DataFrame:
-    """(record_id, content): pages (page_id, url, html) as WARC records."""
+    """(record_id, content): pages (page_id, url, html) as WARC records, without the line ends that close them."""
     html, url = F.coalesce("html", F.lit("")), F.coalesce("url", F.lit(""))
     header = F.concat(
-        F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"),
+        F.lit(f"{VERSION}WARC-Type: resource\r\nWARC-Record-ID: <urn:page:"),
         F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Target-URI: "),
         url,
@@ -35,33 +39,40 @@ def page_records(pages: DataFrame) -> DataFrame:
         F.octet_length(html).cast("string"),
         F.lit("\r\n\r\n"),
     )
-    record = F.concat(header, html, F.lit("\r\n\r\n")).cast("binary")
-    return pages.select(F.col("page_id").alias("record_id"), record.alias("content"))
+    return pages.select(F.col("page_id").alias("record_id"), F.concat(header, html).cast("binary").alias("content"))
 
 
-def lay_out(records: DataFrame, files: int) -> DataFrame:
-    """(file, offset, length, digest) of records (record_id, content) written to so many files.
+def write_archive(records: DataFrame, folder: str, compression: str = "none") -> None:
+    """Write records (content) as WARC files to a new folder.
 
-    A hash of the id deals a record to its file, where records stand in the order of their ids.
-    Digests are taken first, so that no content is moved.
+    Each partition becomes one file with its records in their order, so no content is moved
+    between tasks, and a task that is lost is run again by itself. ``compression`` may be gzip;
+    damage to the bytes of a compressed file costs all records after it.
     """
-    content = F.coalesce("content", F.lit(b""))
-    held = records.select(
-        F.pmod(F.xxhash64("record_id"), F.lit(files)).cast("int").alias("file"),
-        "record_id",
-        F.octet_length(content).cast("bigint").alias("length"),
-        F.sha2(content, 256).alias("digest"),
-    )
-    upto = Window.partitionBy("file").orderBy("record_id", "digest").rowsBetween(Window.unboundedPreceding, 0)
-    return held.select("file", (F.sum("length").over(upto) - F.col("length")).alias("offset"), "length", "digest")
+    content = F.coalesce("content", F.lit(b"")).cast("string")
+    records.select(content.alias("value")).write.option("lineSep", END).option("compression", compression).text(folder)
+
 
+def archive_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """(file, offset, length, digest) of the records in all WARC files of a folder.
 
-def digests(records: DataFrame) -> DataFrame:
-    """(file, offset, length, digest) of records read from archive files (file, offset, content)."""
-    content = F.coalesce("content", F.lit(b""))
-    return records.select(
-        "file", "offset", F.octet_length(content).cast("bigint").alias("length"), F.sha2(content, 256).alias("digest")
+    A record reaches from its first line to that of the next one, so each byte of a file counts
+    for one digest. Large files are read in parts by several tasks; a record's offset is the
+    length of all before it. ``file`` is the file's name without the id that Spark adds to it
+    for each write, and without the suffix of its compression.
+    """
+    stored = spark.read.option("lineSep", END + VERSION).option("ignoreCorruptFiles", True).text(folder)
+    name = F.regexp_replace("_metadata.file_name", r"-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|\.gz$", "")
+    held = stored.select(
+        name.alias("file"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("place"),
+        F.octet_length("value").cast("bigint").alias("length"),
+        F.sha2(F.col("value").cast("binary"), 256).alias("digest"),
     )
+    before = Window.partitionBy("file").orderBy("part", "place").rowsBetween(Window.unboundedPreceding, -1)
+    ends = F.coalesce(F.sum(F.col("length") + len(END + VERSION)).over(before), F.lit(0))
+    return held.select("file", F.greatest(ends - len(VERSION), F.lit(0)).alias("offset"), "length", "digest")
 
 
 def _ordered_hash(*parts: str) -> Column:
@@ -89,8 +100,8 @@ def _different(mine: DataFrame, theirs: DataFrame, keys: list[str], value: str)
 def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """(file, offset, status, expected, found): records of ``replica`` that differ from ``original``.
 
-    Both have file, offset, length and digest, as ``digests`` and ``lay_out`` give them. ``status`` is damaged, missing or extra; ``expected`` and
-    ``found`` are the digests.
+    Both have file, offset, length and digest, as ``archive_digests`` gives them. ``status`` is
+    damaged, missing or extra; ``expected`` and ``found`` are the digests.
     """
     spark = original.sparkSession
     folder = run_folder(spark, "fixity")

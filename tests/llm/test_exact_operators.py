@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
+import shutil
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -177,16 +180,48 @@ def test_shards_are_even_even_with_a_text_copied_most_often(documents):
 
 
 def test_audit_names_damaged_missing_and_extra_records(spark):
-    pages = spark.range(400).selectExpr("id AS page_id", "null AS url", "repeat('<p>', int(id * 7)) AS html")
-    records = fixity.page_records(pages)
-    good = fixity.lay_out(records, 3)
+    good = spark.range(400).selectExpr(
+        "concat('part-', id % 3) AS file", "id * 900 AS offset", "900L AS length", "sha2(string(id), 256) AS digest"
+    )
     assert fixity.audit(good, good).count() == 0 == fixity.audit(good.limit(0), good.limit(0)).count()
-    spoiled = F.when(F.col("record_id") == 77, F.reverse(F.col("content").cast("string")).cast("binary")).otherwise(F.col("content"))
-    other = fixity.lay_out(records.withColumn("content", spoiled), 3)
-    lost = other.filter("length > 500").first()
-    added = spark.createDataFrame([(9, 0, 5, "abc")], other.schema)
-    rows = fixity.audit(good, other.filter((F.col("file") != lost.file) | (F.col("offset") != lost.offset)).union(added)).collect()
-    assert sorted(r.status for r in rows) == ["damaged", "extra", "missing"]
+    other = good.filter("offset != 90000").withColumn("digest", F.expr("if(offset = 1800, 'x', digest)"))
+    added = spark.createDataFrame([("part-9", 0, 5, "abc")], other.schema)
+    rows = fixity.audit(good, other.union(added)).orderBy("status").collect()
+    assert [(r.file, r.offset, r.status) for r in rows] == [
+        ("part-2", 1800, "damaged"), ("part-9", 0, "extra"), ("part-1", 90000, "missing")
+    ]
+
+
+@pytest.mark.parametrize("part_bytes", ["128m", "5000b"])
+def test_a_byte_changed_in_a_stored_archive_is_found(spark, scratch, part_bytes):
+    html = "CASE id % 5 WHEN 0 THEN null WHEN 1 THEN concat('\r\n\r\n', id) ELSE repeat('é<p>\r\n', int(id * 7)) END"
+    records = fixity.page_records(spark.range(0, 60, 1, 2).selectExpr("id AS page_id", "null AS url", f"{html} AS html"))
+    fixity.write_archive(records, f"{scratch}/good")
+    shutil.copytree(f"{scratch}/good", f"{scratch}/bad", ignore=shutil.ignore_patterns("*.crc"))
+    fixity.write_archive(records, f"{scratch}/packed", "gzip")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", part_bytes)
+    try:
+        good = fixity.archive_digests(spark, f"{scratch}/good")
+        stored = {"-".join(p.name.split("-")[:2]): p for p in Path(scratch, "bad").glob("part-*")}
+        found = good.orderBy("file", "offset").collect()
+        assert len(stored) == 2 and len(found) == 60
+        for row in found:
+            data = stored[row.file[:10]].read_bytes()[row.offset :]
+            assert data.startswith(b"WARC/1.0\r\nWARC-Type")
+            start = 0 if row.offset == 0 else len(fixity.VERSION)
+            assert hashlib.sha256(data[start : start + row.length]).hexdigest() == row.digest
+        assert fixity.audit(good, fixity.archive_digests(spark, f"{scratch}/packed")).count() == 0
+
+        hit = found[44]
+        path = stored[hit.file[:10]]
+        data = bytearray(path.read_bytes())
+        data[hit.offset + 60] ^= 1
+        path.write_bytes(data)
+        rows = fixity.audit(good, fixity.archive_digests(spark, f"{scratch}/bad")).collect()
+        assert [(r.file, r.offset, r.status) for r in rows] == [(hit.file, hit.offset, "damaged")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_empty_tables_give_empty_results(spark, documents):
