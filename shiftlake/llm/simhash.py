@@ -30,6 +30,8 @@ from shiftlake.session import run_folder
 SHINGLE = 4
 MAX_BITS = 4
 SEED = 42
+#: Fingerprints that one task compares at once.
+LIST_SIZE = 100_000
 
 _GROUPS = ((0, 1, 2), (3, 4, 5), (6, 7))
 
@@ -99,8 +101,12 @@ def near_duplicates(
     return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def links(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """(a, b): links that connect the same rows of (first_id, fingerprint) as all close pairs do."""
+def links(distinct: DataFrame, max_bits: int, list_size: int = LIST_SIZE) -> DataFrame:
+    """(a, b): links that connect the same rows of (first_id, fingerprint) as all close pairs do.
+
+    A posting list is compared in one task up to about ``list_size`` fingerprints; longer ones
+    are shared out.
+    """
     keys = []
     for number, triple in enumerate(position_triples()):
         mask = sum(255 << (8 * p) for p in triple)
@@ -109,6 +115,7 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
         keys.append(F.struct(F.lit(number).alias("positions"), shared.alias("bytes")))
     postings = distinct.select(F.explode(F.array(*keys)).alias("key"), "first_id", "fingerprint")
     postings = postings.select("key.positions", "key.bytes", "first_id", "fingerprint")
+    postings = _share_out(postings, list_size)
     ordered = postings.repartition("positions", "bytes").sortWithinPartitions("positions", "bytes")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,6 +127,28 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
     return ordered.mapInArrow(work, f"a {id_type}, b {id_type}").distinct()
 
 
+def _share_out(postings: DataFrame, list_size: int) -> DataFrame:
+    """The postings with each list above ``list_size`` replaced by shorter ones that hold all its pairs.
+
+    The fingerprints of a long list are dealt to blocks of half that size, and every two blocks
+    make a list of their own, numbered after the triples.
+    """
+    spark, key = postings.sparkSession, ["positions", "bytes"]
+    path = run_folder(spark, "long-lists")
+    blocks = F.ceil(F.count("*") * 2 / list_size).alias("blocks")
+    postings.groupBy(*key).agg(blocks).filter("blocks > 2").write.parquet(path)
+    long = spark.read.parquet(path)
+    if long.isEmpty():
+        return postings
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != own)
+    pairs = F.transform(others, lambda other: 1 + F.least(own, other) * F.col("blocks") + F.greatest(own, other))
+    pair = F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(pairs)).alias("pair")
+    shared = postings.join(long, key, "left").select("positions", "bytes", "first_id", "fingerprint", pair)
+    number = F.col("positions") + len(position_triples()) * F.col("pair")
+    return shared.select(number.alias("positions"), "bytes", "first_id", "fingerprint")
+
+
 def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     # Batches of sorted postings, cut where a posting list begins; lists of one are left out.
     held: list[pa.RecordBatch] = []

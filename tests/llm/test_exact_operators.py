@@ -98,6 +98,24 @@ def test_long_posting_lists_link_what_all_pairs_link():
     assert ((group[:, None] == group) == reached).all()
 
 
+def test_lists_shared_out_over_tasks_keep_all_links(spark):
+    # Four classes of fingerprints that share three bytes, and some further apart.
+    rng = random.Random(8)
+    middles = [0xABCDEF | rng.getrandbits(40) << 24 for _ in range(4)]
+    prints = {m ^ 1 << rng.randrange(24, 64) ^ 1 << rng.randrange(24, 64) for m in middles for _ in range(60)}
+    prints = sorted(prints | {0xABCDEF | rng.getrandbits(40) << 24 for _ in range(40)})
+    group = list(range(len(prints)))
+    for a, b in combinations(range(len(prints)), 2):
+        if (prints[a] ^ prints[b]).bit_count() <= 4 and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    rows = [(i, p - (p >> 63 << 64)) for i, p in enumerate(prints)]
+    distinct = spark.createDataFrame(rows, "first_id long, fingerprint long")
+    for size in (30, 150, 100_000):
+        found = {r.node: r.component for r in connected_components(simhash.links(distinct, 4, size)).collect()}
+        assert [found.get(i, i) for i in range(len(prints))] == group
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = spark.range(200).selectExpr("id + 1 AS a", "id AS b")
     star = spark.range(1001, 1400).selectExpr("id AS a", "1000L AS b")
