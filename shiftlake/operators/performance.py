@@ -99,6 +99,25 @@ def work_order_fulfilment(readings: DataFrame) -> DataFrame:
     return orders.withColumn("fulfilment", F.when(F.col("total_planned") > 0, good / F.col("total_planned")))
 
 
+def line_day_energy(readings: DataFrame) -> DataFrame:
+    """Energy per good unit of each line and day, the line's median day, and the energy used beyond it.
+
+    Only readings that give energy and both quantities count, so that a missing value shifts neither
+    side; those with a negative quantity (counter resets) are left out. Idle readings count, since
+    their energy makes nothing. A day without good units has no figure per unit, and all its energy
+    is excess. A line that never made a good unit has no usual figure and no excess.
+    """
+    measured = m.nan_to_null("energy_kwh").isNotNull() & (F.col("produced_qty") >= 0) & (F.col("scrap_qty") >= 0)
+    days = dedup_latest_readings(readings).filter(measured).groupBy(m.calendar_date("timestamp").alias("date"), *schemas.LINE)
+    days = days.agg(F.sum("energy_kwh").alias("energy_kwh"), F.sum(F.col("produced_qty") - F.col("scrap_qty")).alias("good_units"))
+    energy, good = F.col("energy_kwh"), F.col("good_units")
+    figures = days.withColumn("kwh_per_unit", F.when(good > 0, energy / good))
+    usual = F.median("kwh_per_unit").over(Window.partitionBy(*schemas.LINE))
+    return figures.withColumn("usual_kwh_per_unit", usual).withColumn(
+        "excess_kwh", energy - F.greatest(good, F.lit(0)) * F.col("usual_kwh_per_unit")
+    )
+
+
 def weekly_plant_report(readings: DataFrame, maintenance: DataFrame) -> DataFrame:
     """Production, scrap, OEE and maintenance per plant and week, with a row for the company.
 

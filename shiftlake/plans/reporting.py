@@ -87,6 +87,11 @@ def work_order_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return performance.work_order_fulfilment(_readings(spark, tables_dir))
 
 
+def line_day_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy per good unit of each line and day against the line's usual figure."""
+    return performance.line_day_energy(_readings(spark, tables_dir))
+
+
 def weekly_plant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly production and maintenance per plant, with a company row."""
     return performance.weekly_plant_report(_readings(spark, tables_dir), _maintenance(spark, tables_dir))

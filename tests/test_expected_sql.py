@@ -83,6 +83,7 @@ REPORTS = [
     "breakdown_sensor_history",
     "defect_pareto",
     "fact_restatements",
+    "line_day_energy",
     "line_maintenance_time",
     "line_stoppage_log",
     "maintenance_due_check",

@@ -119,6 +119,28 @@ def test_orders_keep_the_last_value_given_for_each_column(spark):
     assert tuple(found) == ("W", "P1", "Completed", "03-02 08:00:00", "03-02 10:00:00", 10, 11, 1, None, 1.0)
 
 
+def test_energy_is_held_against_the_median_day_of_the_line(spark):
+    seen = [
+        ("2026-03-02 08:00", 10.0, 12, 2),
+        ("2026-03-02 09:00", 10.0, 0, 0),  # idle: energy for nothing
+        ("2026-03-02 10:00", None, 50, 0),
+        ("2026-03-02 11:00", math.nan, 50, 0),
+        ("2026-03-02 12:00", 90.0, -5, 0),
+        ("2026-03-02 13:00", 90.0, 50, None),
+        ("2026-03-03 08:00", 40.0, 10, 0),
+        ("2026-03-04 08:00", 7.0, 0, 3),
+    ]
+    rows = [{"timestamp": ts(t), "energy_kwh": e, "produced_qty": p, "scrap_qty": s} for t, e, p, s in seen]
+    rows.append({"timestamp": ts("2026-03-02 08:00"), "line_id": "B", "energy_kwh": 5.0, "produced_qty": 0, "scrap_qty": 0})
+    found = {(r.line_id, r.date.day): tuple(r)[3:] for r in performance.line_day_energy(readings(spark, rows)).collect()}
+    assert found == {
+        ("Line-A", 2): (20.0, 10, 2.0, 3.0, -10.0),
+        ("Line-A", 3): (40.0, 10, 4.0, 3.0, 10.0),
+        ("Line-A", 4): (7.0, -3, None, 3.0, 7.0),
+        ("B", 2): (5.0, 0, None, None, None),
+    }
+
+
 def test_weekly_report_adds_plants_up_to_the_company(spark):
     rows = readings(
         spark,
