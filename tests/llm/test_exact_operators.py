@@ -68,6 +68,44 @@ def test_tokens_equal_the_tokenizers_library(spark, documents):
         assert row.decoded == (text or "")
 
 
+def merged_by_priority(word: tuple[int, ...], merges: list[tuple[int, int, int]]) -> list[int]:
+    """Tokens of a word by joining pairs from left to right, one merge after the other."""
+    tokens = list(word)
+    for left, right, formed in merges:
+        i = 0
+        while i < len(tokens) - 1:
+            if (tokens[i], tokens[i + 1]) == (left, right):
+                tokens[i : i + 2] = [formed]
+            i += 1
+    return tokens
+
+
+def accepted(automaton: bpe.Automaton, word: tuple[int, ...], labels: dict[int, tuple[int, ...]], state: int = 0):
+    """Every path of the word through the automaton."""
+    if not word:
+        yield []
+    for token, label in labels.items():
+        if word[: len(label)] == label and automaton.table[token >> 3, state] >> (token & 7) & 1:
+            for rest in accepted(automaton, word[len(label) :], labels, automaton.target[token]):
+                yield [token, *rest]
+
+
+def test_each_word_has_one_path_and_it_is_the_merged_one():
+    chance = random.Random(7)
+    for _ in range(150):
+        letters = chance.randint(1, 3)
+        labels, merges = {i: (i,) for i in range(letters)}, []
+        for _ in range(chance.randint(0, 9)):
+            left, right = chance.choices(list(labels), k=2)
+            if labels[left] + labels[right] not in labels.values():
+                merges.append((left, right, len(labels)))
+                labels[len(labels)] = labels[left] + labels[right]
+        automaton = bpe.Automaton(list(range(letters)), merges)
+        for length in range(8):
+            word = tuple(chance.choices(range(letters), k=length))
+            assert list(accepted(automaton, word, labels)) == [merged_by_priority(word, merges)], (merges, word)
+
+
 def test_simhash_groups_equal_all_pairs_of_fingerprints(documents):
     base = _mixed(5, 1, [f"w{i}" for i in range(500)])[0].split() * 4
     near = [" ".join([*base[:i], f"x{i}", *base[i + 1 :]]) for i in range(0, len(base), 2)]
