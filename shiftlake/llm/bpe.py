@@ -63,9 +63,8 @@ class _Remembered(dict):
 class Automaton:
     """Transitions between tokens, compiled from a list of merges.
 
-    Bit ``token & 7`` of ``arcs[token >> 3, state]`` tells whether an arc over ``token`` leaves
-    ``state``, and ``target[token]`` is where all arcs over it lead, -1 if there are none. State 0 is
-    the start.
+    A state is a row of bits: bit ``token & 7`` of byte ``token >> 3`` tells whether an arc over
+    ``token`` leaves it. All arcs over a token lead to ``after[token]``; ``start`` is the first state.
     """
 
     def __init__(self, letters: list[int], merges: list[tuple[int, int, int]]):
@@ -81,7 +80,10 @@ class Automaton:
             self.target[token] = 0
         for left, right, formed in merges:
             self._add_gadget(left, right, formed)
-        self.table = memoryview(self.arcs)
+        rows = [row.tobytes() for row in np.ascontiguousarray(self.arcs[:, : self.states].T)]
+        del self.arcs
+        self.start = rows[0]
+        self.after = [rows[state] if state >= 0 else b"" for state in self.target]
 
     def _add_gadget(self, left: int, right: int, formed: int) -> None:
         arcs, state, after = self.arcs, self.target[left], self.target[right]
@@ -130,13 +132,13 @@ class Tokenizer:
 
     def encode_word(self, word: bytes) -> list[int]:
         """Token ids of one word."""
-        endings, table, target = self.endings, self.automaton.table, self.automaton.target
-        last, state = [0] * (len(word) + 1), [0] * (len(word) + 1)
+        endings, after = self.endings, self.automaton.after
+        last, state = [0] * (len(word) + 1), [self.automaton.start] * (len(word) + 1)
         for end in range(1, len(word) + 1):
             for start in range(end - 1, -1, -1):
                 token = endings[word[start:end]]
-                if token >= 0 and table[token >> 3, state[start]] >> (token & 7) & 1:
-                    last[end], state[end] = token, target[token]
+                if token >= 0 and state[start][token >> 3] >> (token & 7) & 1:
+                    last[end], state[end] = token, after[token]
                     break
         ids, end = [], len(word)
         while end:

@@ -80,13 +80,13 @@ def merged_by_priority(word: tuple[int, ...], merges: list[tuple[int, int, int]]
     return tokens
 
 
-def accepted(automaton: bpe.Automaton, word: tuple[int, ...], labels: dict[int, tuple[int, ...]], state: int = 0):
-    """Every path of the word through the automaton."""
+def accepted(automaton: bpe.Automaton, word: tuple[int, ...], labels: dict[int, tuple[int, ...]], state: bytes):
+    """Every path of the word through the automaton from a state on."""
     if not word:
         yield []
     for token, label in labels.items():
-        if word[: len(label)] == label and automaton.table[token >> 3, state] >> (token & 7) & 1:
-            for rest in accepted(automaton, word[len(label) :], labels, automaton.target[token]):
+        if word[: len(label)] == label and state[token >> 3] >> (token & 7) & 1:
+            for rest in accepted(automaton, word[len(label) :], labels, automaton.after[token]):
                 yield [token, *rest]
 
 
@@ -103,7 +103,7 @@ def test_each_word_has_one_path_and_it_is_the_merged_one():
         automaton = bpe.Automaton(list(range(letters)), merges)
         for length in range(8):
             word = tuple(chance.choices(range(letters), k=length))
-            assert list(accepted(automaton, word, labels)) == [merged_by_priority(word, merges)], (merges, word)
+            assert list(accepted(automaton, word, labels, automaton.start)) == [merged_by_priority(word, merges)]
 
 
 def test_simhash_groups_equal_all_pairs_of_fingerprints(documents):
