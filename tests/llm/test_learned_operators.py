@@ -35,6 +35,19 @@ def test_rules_keep_good_documents_and_reject_bad_ones(spark, tables_dir):
     assert kept[1] > 0.99 and kept[0] < 0.05
 
 
+def test_every_labelled_document_counts_for_the_rules(spark):
+    # Made-up counts: of 21,000 documents only the one whose id comes last by its hash is bad.
+    last = spark.range(21_000).orderBy(F.xxhash64("id").desc()).first()[0]
+    rows = spark.range(21_000).select(F.col("id").alias("doc_id"), (F.col("id") == last).alias("bad"), F.rand(3).alias("r"), F.rand(4).alias("s"))
+    usual = {"n_words": "100", "word_chars": "400 + 100 * r", "n_symbols": "3 * s", "n_dup_lines": "0", "n_repeat_words": "0"}
+    usual |= {"n_distinct_words": "40 + 20 * s", "n_capitals": "10 + 10 * r", "n_marks": "5 + 9 * s"}
+    counts = [F.expr(f"bigint(if(bad, 95, {usual[c]}))" if c == "n_distinct_words" else f"bigint(if(bad and '{c}' <> 'n_words', 900, {usual[c]}))").alias(c) for c in quality_rules.COUNTS]
+    labelled = rows.select("doc_id", *counts, F.expr("int(not bad)").alias("quality")).localCheckpoint()
+    forest, most = quality_rules.fit(labelled)
+    rejected = quality_rules.with_anomaly(labelled, forest).filter(F.col("anomaly") > most)
+    assert [r.doc_id for r in rejected.collect()] == [last]
+
+
 def test_odd_rows_with_and_without_labels(spark, documents):
     docs = documents(ODD)
     labels = spark.createDataFrame([(4, 1), (5, 0), (6, None), (99, 1)], "doc_id long, quality int")
