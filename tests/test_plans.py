@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from shiftlake.plans import jobs
+from shiftlake.session import use_job_settings
 
 LAZY_JOBS = [
     "require_reading_key", "dedup_readings", "dedup_latest_readings", "dedup_latest_maintenance",
@@ -76,3 +77,10 @@ def test_line_statistics_are_broadcast_without_shuffling_readings(spark, data_di
     plan = _plan(jobs.flag_outliers_by_line(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan
+
+
+def test_jobs_give_tasks_small_inputs_unless_the_session_sets_its_own(spark):
+    split = "spark.sql.files.maxPartitionBytes"
+    session, other = spark.newSession(), spark.newSession()
+    other.conf.set(split, "8m")
+    assert (use_job_settings(session).conf.get(split), use_job_settings(other).conf.get(split)) == ("32m", "8m")
