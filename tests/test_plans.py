@@ -80,7 +80,8 @@ def test_line_statistics_are_broadcast_without_shuffling_readings(spark, data_di
 
 
 def test_jobs_give_tasks_small_inputs_unless_the_session_sets_its_own(spark):
-    split = "spark.sql.files.maxPartitionBytes"
-    session, other = spark.newSession(), spark.newSession()
-    other.conf.set(split, "8m")
-    assert (use_job_settings(session).conf.get(split), use_job_settings(other).conf.get(split)) == ("32m", "8m")
+    split, shuffled = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session = spark.newSession()
+    session.conf.set(shuffled, "8m")
+    use_job_settings(session)
+    assert (session.conf.get(split), session.conf.get(shuffled)) == ("32m", "8m")
