@@ -131,6 +131,10 @@ class VersionedTable:
 
     ``compact`` writes a new snapshot, to keep reads short. It leaves the older files in place, since a
     reader may still hold them. Columns in ``partition_by`` must be a function of the key.
+
+    With ``arrange_batches=False`` a batch is stored as it comes, with all its versions of a key, and only
+    snapshots have folders for ``partition_by``. Merging then shuffles no rows, which suits wide tables:
+    readers have to compare versions over all batches anyway.
     """
 
     def __init__(
@@ -141,12 +145,15 @@ class VersionedTable:
         order_by: list[str],
         schema=None,
         partition_by: tuple[str, ...] = (),
+        arrange_batches: bool = True,
     ):
-        self.batches = CommittedVersions(spark, f"{root.rstrip('/')}/batches", schema, partition_by)
+        folders = partition_by if arrange_batches else ()
+        self.batches = CommittedVersions(spark, f"{root.rstrip('/')}/batches", schema, folders)
         # A snapshot has the number of the last batch it holds.
         self.snapshots = CommittedVersions(spark, f"{root.rstrip('/')}/snapshots", schema, partition_by)
         self.keys = keys
         self.order_by = order_by
+        self.arrange_batches = arrange_batches
 
     def latest_version(self) -> int:
         """The number of the last committed batch, or -1 for an empty table."""
@@ -172,7 +179,9 @@ class VersionedTable:
 
         A stream passes the number of its micro-batch, so that one that runs again replaces itself.
         """
-        rows = latest_per_key(require_not_null(batch, self.keys), self.keys, self.order_by)
+        rows = require_not_null(batch, self.keys)
+        if self.arrange_batches:
+            rows = latest_per_key(rows, self.keys, self.order_by)
         return self.batches.publish(rows, self.latest_version() + 1 if version is None else version)
 
     def compact(self) -> None:

@@ -85,6 +85,20 @@ def test_a_replayed_batch_changes_nothing(spark, scratch):
     assert sorted(map(tuple, table.current().collect())) == before
 
 
+def test_silver_batches_are_stored_as_they_come_and_snapshots_by_date(spark, scratch):
+    table = streaming.silver_table(spark, f"{scratch}/silver")
+    first, second, _ = _batches(spark)
+    # One file with two versions of a reading and three dates.
+    batch = quality.enrich_silver_readings(first.unionByName(second)).coalesce(1)
+    table.merge(batch, 0)
+    expected = spark_rows(quality.silver_readings(first.unionByName(second)))
+    assert_same_rows(spark_rows(table.current().select(*batch.columns)), expected)
+    table.compact()
+    assert_same_rows(spark_rows(table.current().select(*batch.columns)), expected)
+    stored = [t.read().select("_metadata.file_path").distinct().count() for t in (table.batches, table.snapshots)]
+    assert stored == [1, 3]
+
+
 def test_maintenance_rollup_counts_each_events_latest_version(spark, scratch):
     exports = [
         maintenance(
